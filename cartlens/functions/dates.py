@@ -2,8 +2,7 @@
 
 A value parses only when the whole text, untrimmed, has the exact form and names a real
 calendar day; anything else gives NULL (never a silent partial parse, never an error).
-The expressions clamp month and day before building a date, so they cannot raise under
-ANSI mode whatever the input.
+The parse is ``try_to_date``, so it cannot raise under ANSI mode whatever the input.
 """
 
 from __future__ import annotations
@@ -16,42 +15,25 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class DateForm:
-    """One candidate text form: regex of the whole value, part order, and year handling."""
+    """One candidate text form: regex of the whole value and the matching Spark pattern."""
 
     name: str
-    pattern: str
-    separator: str
-    order: tuple[str, str, str]
-    two_digit_year: bool
+    regex: str
+    spark_pattern: str
 
 
 # Candidate order-date forms, in the order they are tried by the format probe:
-# 1-2 digit month and day with a 2-digit year (20YY), the same with a 4-digit year, ISO.
-MDY2 = DateForm("M/D/YY", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z", "/", ("m", "d", "y"), True)
-MDY4 = DateForm("M/D/YYYY", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "/", ("m", "d", "y"), False)
-ISO = DateForm("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "-", ("y", "m", "d"), False)
+# 1-2 digit month and day with a 2-digit year (Spark's "yy" reads 2000..2099), the same
+# with a 4-digit year, and ISO year-month-day.
+MDY2 = DateForm("M/D/YY", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z", "M/d/yy")
+MDY4 = DateForm("M/D/YYYY", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy")
+ISO = DateForm("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd")
 CANDIDATE_FORMS = (MDY2, MDY4, ISO)
 
 
 def parse_strict(text: Column, form: DateForm = MDY2) -> Column:
-    """Date of ``text`` under ``form``, or NULL when the text is not exactly such a day."""
-    well_formed = text.rlike(form.pattern)
-    parts = F.split(text, "/" if form.separator == "/" else "-")
-    pos = {name: i for i, name in enumerate(form.order)}
-    m = F.try_element_at(parts, F.lit(pos["m"] + 1)).try_cast("int")
-    d = F.try_element_at(parts, F.lit(pos["d"] + 1)).try_cast("int")
-    y = F.try_element_at(parts, F.lit(pos["y"] + 1)).try_cast("int")
-    if form.two_digit_year:
-        y = y + F.lit(2000)
-    safe_y = F.greatest(F.least(F.coalesce(y, F.lit(2000)), F.lit(9999)), F.lit(1))
-    safe_m = F.greatest(F.least(F.coalesce(m, F.lit(1)), F.lit(12)), F.lit(1))
-    month_start = F.make_date(safe_y, safe_m, F.lit(1))
-    month_days = F.dayofmonth(F.last_day(month_start))
-    valid = (
-        well_formed
-        & m.between(1, 12)
-        & d.between(1, 31)
-        & (d <= month_days)
-        & y.between(1, 9999)
-    )
-    return F.when(valid, F.date_add(month_start, d - F.lit(1)))
+    """Date of ``text`` under ``form``, or NULL when the text is not exactly such a day.
+
+    The regex pins the whole text (no spaces, no extra digits); the strict datetime parser
+    then rejects impossible days such as 2/30 or 13/45."""
+    return F.when(text.rlike(form.regex), F.try_to_date(text, form.spark_pattern))

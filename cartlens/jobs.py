@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import concentration as C
+from cartlens.operators import features as FT
 from cartlens.operators import household as H
+from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
 from cartlens.params import DEFAULT_PARAMS
 from cartlens.sources import purchases as P
+from cartlens.sources import survey as SV
 from cartlens.tables import PanelTables
 
 PARAMS = DEFAULT_PARAMS
@@ -35,6 +38,44 @@ def _deciles(spark, tables_dir) -> DataFrame:
     return fan_out(H.household_deciles(_household_value(spark, tables_dir), PARAMS))
 
 
+def _demographics(spark, tables_dir) -> DataFrame:
+    attrs = SV.survey_attributes(PanelTables(spark, tables_dir).respondents())
+    return fan_out(SG.household_demographics(_deciles(spark, tables_dir), attrs))
+
+
+def _segmented(spark, tables_dir) -> DataFrame:
+    return fan_out(SG.with_segment_columns(_demographics(spark, tables_dir)))
+
+
+def _overindex(spark, tables_dir) -> DataFrame:
+    seg = _segmented(spark, tables_dir)
+    return SG.overindex_points(SG.segment_members(seg, PARAMS), seg, PARAMS)
+
+
+def _features(spark, tables_dir, value=None) -> DataFrame:
+    value = value if value is not None else _household_value(spark, tables_dir)
+    return FT.household_features(_lines(spark, tables_dir), value, PARAMS)
+
+
+def _derived(spark, tables_dir, value=None) -> DataFrame:
+    value = value if value is not None else _household_value(spark, tables_dir)
+    lines = _lines(spark, tables_dir)
+    feats = FT.household_features(lines, value, PARAMS)
+    slopes = FT.aov_slope(FT.monthly_line_value(lines, PARAMS), value)
+    return FT.derived_features(feats, slopes, PARAMS)
+
+
+def _outcome(spark, tables_dir, value=None) -> DataFrame:
+    value = value if value is not None else _household_value(spark, tables_dir)
+    classified = P.classify(PanelTables(spark, tables_dir).purchases())
+    return FT.dropoff_outcome(classified, value, PARAMS)
+
+
+def _modeling(spark, tables_dir) -> DataFrame:
+    value = _household_value(spark, tables_dir)
+    return fan_out(FT.modeling_table(_derived(spark, tables_dir, value), _outcome(spark, tables_dir, value)))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -118,3 +159,118 @@ def winsorized_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decile contribution in percent, for the dashboard."""
     return C.decile_extract(H.decile_contribution(_deciles(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- layer 1: survey segments
+
+
+def survey_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents with short attribute names; fails on a repeated response id."""
+    return SV.survey_attributes(PanelTables(spark, tables_dir).respondents())
+
+
+def household_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every panel household with decile and survey answers."""
+    return _demographics(spark, tables_dir)
+
+
+def survey_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How panel households and respondents match."""
+    t = PanelTables(spark, tables_dir)
+    attrs = SV.survey_attributes(t.respondents())
+    return SG.survey_match_audit(_household_value(spark, tables_dir), attrs, t.purchases())
+
+
+def race_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six exact-token race flags per panel household."""
+    return SG.race_flags(_demographics(spark, tables_dir))
+
+
+def state_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten states kept, the rest folded into 'Other states'."""
+    return SG.state_grouping(_demographics(spark, tables_dir))
+
+
+def attribute_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households per answer of each attribute, NULL included."""
+    return SG.attribute_value_counts(_demographics(spark, tables_dir))
+
+
+def overindex_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over-representation of each answer among top-decile households."""
+    return _overindex(spark, tables_dir).select(*SG.OVERINDEX_COLUMNS)
+
+
+def top_overindexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most and five least over-represented answers."""
+    return SG.top_overindexed(_overindex(spark, tables_dir))
+
+
+def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count per column of the demographics table."""
+    return SG.null_audit(_demographics(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- layer 2: features and outcome
+
+
+def household_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing and lagged window features as of the cutoff."""
+    feats = fan_out(_features(spark, tables_dir))
+    FT.assert_before_cutoff(feats, PARAMS)
+    return feats
+
+
+def monthly_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average line value per household and month before the cutoff."""
+    return FT.monthly_line_value(_lines(spark, tables_dir), PARAMS)
+
+
+def aov_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed least-squares slope of monthly average line value."""
+    value = _household_value(spark, tables_dir)
+    return FT.aov_slope(FT.monthly_line_value(_lines(spark, tables_dir), PARAMS), value)
+
+
+def derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight-feature model table; fails on any NULL."""
+    d = fan_out(_derived(spark, tables_dir))
+    FT.assert_no_nulls(d, "derived features")
+    return d
+
+
+def dropoff_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 when a panel household placed no order in the outcome quarter."""
+    return _outcome(spark, tables_dir)
+
+
+def modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features joined with the outcome label."""
+    return _modeling(spark, tables_dir)
+
+
+def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the drop-off class."""
+    return FT.label_prevalence(_outcome(spark, tables_dir))
+
+
+def dormancy_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off rates of silent versus buying households."""
+    return FT.dormancy_split(_modeling(spark, tables_dir))
+
+
+def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero shares, exact median, p95, p99 and maximum per model feature."""
+    return FT.feature_profile(fan_out(_derived(spark, tables_dir)))
+
+
+def feature_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature profile with percentiles of bounded rank error, in one pass."""
+    return FT.feature_profile(_derived(spark, tables_dir), approx=True)
+
+
+def leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof that features end before the cutoff and the outcome stays in its window."""
+    value = _household_value(spark, tables_dir)
+    classified = P.classify(PanelTables(spark, tables_dir).purchases())
+    return FT.leak_check(_features(spark, tables_dir, value), FT.outcome_rows(classified, PARAMS), value, PARAMS)
