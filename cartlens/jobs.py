@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.operators import concentration as C
 from cartlens.operators import features as FT
 from cartlens.operators import household as H
+from cartlens.operators import model as MD
+from cartlens.operators import risk as RK
 from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
 from cartlens.params import DEFAULT_PARAMS
@@ -76,6 +78,40 @@ def _modeling(spark, tables_dir) -> DataFrame:
     return fan_out(FT.modeling_table(_derived(spark, tables_dir, value), _outcome(spark, tables_dir, value)))
 
 
+def _scaled(spark, tables_dir) -> DataFrame:
+    model = _modeling(spark, tables_dir)
+    scaling = [r.asDict() for r in MD.scaling_table(model).collect()]
+    scaled = fan_out(MD.apply_scaling(model, scaling))
+    MD.assert_bounded(scaled)
+    return scaled
+
+
+def _fitted(spark, tables_dir):
+    scaled = _scaled(spark, tables_dir)
+    return scaled, MD.fit_logistic(scaled, inverse_regularisation=PARAMS.inverse_regularisation)
+
+
+def _scores(spark, tables_dir) -> DataFrame:
+    scaled, beta = _fitted(spark, tables_dir)
+    return fan_out(MD.score(scaled, beta))
+
+
+def _rar(spark, tables_dir) -> DataFrame:
+    deciles = _deciles(spark, tables_dir)
+    scaled = _scaled_from(spark, tables_dir, deciles)
+    beta = MD.fit_logistic(scaled, inverse_regularisation=PARAMS.inverse_regularisation)
+    feats = FT.household_features(_lines(spark, tables_dir), deciles, PARAMS)
+    return fan_out(RK.revenue_at_risk(MD.score(scaled, beta), feats, deciles))
+
+
+def _scaled_from(spark, tables_dir, value) -> DataFrame:
+    model = fan_out(FT.modeling_table(_derived(spark, tables_dir, value), _outcome(spark, tables_dir, value)))
+    scaling = [r.asDict() for r in MD.scaling_table(model).collect()]
+    scaled = fan_out(MD.apply_scaling(model, scaling))
+    MD.assert_bounded(scaled)
+    return scaled
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -274,3 +310,104 @@ def leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = _household_value(spark, tables_dir)
     classified = P.classify(PanelTables(spark, tables_dir).purchases())
     return FT.leak_check(_features(spark, tables_dir, value), FT.outcome_rows(classified, PARAMS), value, PARAMS)
+
+
+# ---------------------------------------------------------------- layer 2: model
+
+
+def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winsorized, z-scored model features; fails if any |z| reaches 6."""
+    return _scaled(spark, tables_dir)
+
+
+def propensity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """L2 logistic drop-off model coefficients."""
+    _, beta = _fitted(spark, tables_dir)
+    return MD.coefficient_frame(spark, beta)
+
+
+def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off probability of every panel household."""
+    return _scores(spark, tables_dir)
+
+
+def score_fixed_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from a fixed coefficient set, to check scoring apart from fitting."""
+    return MD.score_fixed(_scaled(spark, tables_dir))
+
+
+def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brier score against the no-skill baseline."""
+    return MD.brier_score(_scores(spark, tables_dir))
+
+
+def auc_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC, ties counted half."""
+    return MD.auc_score(_scores(spark, tables_dir))
+
+
+def roc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC curve, one point per distinct threshold."""
+    return MD.roc_points(_scores(spark, tables_dir))
+
+
+def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-count bins of predicted versus observed drop-off."""
+    return MD.calibration_table(_scores(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- layer 2: revenue at risk
+
+
+def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected next-quarter value and dollars at risk per household."""
+    return _rar(spark, tables_dir)
+
+
+def decile_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue at risk per pre-cutoff value decile."""
+    return RK.decile_risk(_rar(spark, tables_dir))
+
+
+def risk_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk share over value share per decile and for the mid band."""
+    contribution = H.decile_contribution(_deciles(spark, tables_dir))
+    return RK.risk_amplification(contribution, RK.decile_risk(_rar(spark, tables_dir)), PARAMS)
+
+
+def _segment_risk(spark, tables_dir):
+    rar = _rar(spark, tables_dir)
+    members = fan_out(RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS))
+    return rar, members, RK.segment_risk(members, rar, PARAMS)
+
+
+def segment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue at risk per survey segment and decile."""
+    return _segment_risk(spark, tables_dir)[2].select(*RK.SEGMENT_RISK_COLUMNS)
+
+
+def top_risk_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments with most dollars at risk and the most fragile large segments."""
+    return RK.top_risk_segments(_segment_risk(spark, tables_dir)[2], PARAMS)
+
+
+def risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of dollars at risk versus expected and actual quarter value."""
+    rar = _rar(spark, tables_dir)
+    actual = RK.actual_quarter_value(_lines(spark, tables_dir), rar, PARAMS)
+    return RK.risk_profile(rar, actual)
+
+
+def independence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of drop-off probability and expected value against independence."""
+    return RK.independence_check(_rar(spark, tables_dir))
+
+
+def risk_decile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue-at-risk decile ladder in dollars and percent."""
+    return RK.risk_decile_extract(RK.decile_risk(_rar(spark, tables_dir)))
+
+
+def risk_segment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment revenue at risk with labels and rounded values."""
+    return RK.risk_segment_extract(_segment_risk(spark, tables_dir)[2])
