@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators import categories as CT
 from cartlens.operators import concentration as C
 from cartlens.operators import features as FT
 from cartlens.operators import household as H
@@ -18,8 +19,11 @@ from cartlens.operators import risk as RK
 from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
 from cartlens.params import DEFAULT_PARAMS
+from cartlens.session import scratch_path
+from cartlens.sinks import stored, write_extract
 from cartlens.sources import purchases as P
 from cartlens.sources import survey as SV
+from cartlens.sources.taxonomy import ordered_rules
 from cartlens.tables import PanelTables
 
 PARAMS = DEFAULT_PARAMS
@@ -411,3 +415,122 @@ def risk_decile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_segment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment revenue at risk with labels and rounded values."""
     return RK.risk_segment_extract(_segment_risk(spark, tables_dir)[2])
+
+
+# ---------------------------------------------------------------- layer 3: categories
+
+
+def _cat_lines(spark, tables_dir) -> DataFrame:
+    return CT.categorised_lines(_lines(spark, tables_dir), PanelTables(spark, tables_dir).category_map(), PARAMS)
+
+
+def _rollup(spark, tables_dir) -> DataFrame:
+    # the rollup is the stored table every category job starts from
+    return stored(CT.year_rollup(_cat_lines(spark, tables_dir)), scratch_path(spark, "category_year_rollup"))
+
+
+def _scale_growth(spark, tables_dir, rollup=None) -> DataFrame:
+    rollup = rollup if rollup is not None else _rollup(spark, tables_dir)
+    return fan_out(CT.scale_growth(CT.year_pivot(rollup, PARAMS), rollup, PARAMS))
+
+
+def _buyers(spark, tables_dir) -> DataFrame:
+    return fan_out(CT.category_buyers(_cat_lines(spark, tables_dir)))
+
+
+def _gateway_cells(spark, tables_dir, value=None) -> DataFrame:
+    value = value if value is not None else _household_value(spark, tables_dir)
+    return fan_out(CT.gateway_cells(_buyers(spark, tables_dir), value, PARAMS))
+
+
+def _crosswalk(spark, tables_dir) -> DataFrame:
+    rar = _rar(spark, tables_dir)
+    return CT.layer_crosswalk(_buyers(spark, tables_dir), rar, rar.count(), PARAMS)
+
+
+def category_map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capped value covered by the category map, per coverage bucket."""
+    t = PanelTables(spark, tables_dir)
+    return CT.map_coverage(_lines(spark, tables_dir), t.category_map(), PARAMS)
+
+
+def category_rule_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw label's first matching keyword rule, compared with the category map."""
+    t = PanelTables(spark, tables_dir)
+    return CT.rule_map(t.purchases(), ordered_rules(t.category_rules()), t.category_map())
+
+
+def category_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, value and buying households per super category and year (stored table)."""
+    return _rollup(spark, tables_dir)
+
+
+def category_year_rollup_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category-year rollup with sketched household counts, in one aggregation."""
+    return CT.year_rollup_approx(_cat_lines(spark, tables_dir))
+
+
+def category_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Super category value by year, one column per analysed year."""
+    return CT.year_pivot(_rollup(spark, tables_dir), PARAMS)
+
+
+def category_scale_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scale, compound growth, growth since the base year and volatility per category."""
+    return _scale_growth(spark, tables_dir)
+
+
+def category_growth_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household-resampled 95% interval of each category's compound growth."""
+    rollup = _rollup(spark, tables_dir)
+    return CT.growth_ci(_cat_lines(spark, tables_dir), _scale_growth(spark, tables_dir, rollup), PARAMS)
+
+
+def category_quadrant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scale × growth quadrant of each analysed category."""
+    return CT.quadrant(_scale_growth(spark, tables_dir), PARAMS)
+
+
+def allocation_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard extract of the allocation panel, written as one CSV file."""
+    sg = _scale_growth(spark, tables_dir)
+    out = fan_out(CT.allocation_extract(CT.quadrant(sg, PARAMS), sg))
+    write_extract(out, scratch_path(spark, "allocation_extract"))
+    return out
+
+
+def category_layer_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category value by decile, breadth and the revenue at risk of each category's buyers."""
+    return _crosswalk(spark, tables_dir)
+
+
+def cohort_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category penetration of the new cohort against established households."""
+    return CT.cohort_gateway(_gateway_cells(spark, tables_dir))
+
+
+def gateway_lift_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household-resampled 95% interval of each category's gateway lift."""
+    return CT.gateway_lift_ci(_gateway_cells(spark, tables_dir), PARAMS)
+
+
+def adoption_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories ranked by gateway lift in fast-adoption, neutral and loyalty tiers."""
+    return CT.adoption_tiers(CT.cohort_gateway(_gateway_cells(spark, tables_dir)), PARAMS)
+
+
+def category_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per analysed category (stored table)."""
+    sg = _scale_growth(spark, tables_dir)
+    gw = fan_out(CT.cohort_gateway(_gateway_cells(spark, tables_dir)))
+    master = CT.category_master(
+        sg, _crosswalk(spark, tables_dir), gw, CT.quadrant(sg, PARAMS), CT.adoption_tiers(gw, PARAMS)
+    )
+    return stored(master, scratch_path(spark, "category_master"))
+
+
+def allocation_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories per (quadrant, tier) pair."""
+    sg = _scale_growth(spark, tables_dir)
+    gw = CT.cohort_gateway(_gateway_cells(spark, tables_dir))
+    return CT.allocation_crosstab(CT.quadrant(sg, PARAMS), CT.adoption_tiers(gw, PARAMS))

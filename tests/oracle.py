@@ -33,10 +33,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) == 1:
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
-    if isinstance(v, (list, tuple)):
-        return tuple(v)
     return v
 
 
