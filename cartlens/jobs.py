@@ -8,6 +8,7 @@ the model table) are materialised once per query where several steps read them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import categories as CT
@@ -15,10 +16,11 @@ from cartlens.operators import concentration as C
 from cartlens.operators import features as FT
 from cartlens.operators import household as H
 from cartlens.operators import model as MD
+from cartlens.operators import model_checks as MC
 from cartlens.operators import risk as RK
 from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
-from cartlens.params import DEFAULT_PARAMS
+from cartlens.params import DEFAULT_PARAMS, MODEL_FEATURES
 from cartlens.session import scratch_path
 from cartlens.sinks import stored, write_extract
 from cartlens.sources import purchases as P
@@ -534,3 +536,69 @@ def allocation_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     sg = _scale_growth(spark, tables_dir)
     gw = CT.cohort_gateway(_gateway_cells(spark, tables_dir))
     return CT.allocation_crosstab(CT.quadrant(sg, PARAMS), CT.adoption_tiers(gw, PARAMS))
+
+
+# ---------------------------------------------------------------- layer 2: model checks
+
+
+def coefficient_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model coefficients with household-resampled 95% intervals and sign checks (stored)."""
+    scaled, beta = _fitted(spark, tables_dir)
+    frame = MC.bootstrap_frame(scaled, PARAMS.n_replicates, PARAMS.seed)
+    boot = MC.fit_logistic_variants(frame, "b", weight="_w", inverse_regularisation=PARAMS.inverse_regularisation)
+    out = spark.createDataFrame(MC.coefficient_intervals(beta, boot), MC.COEFFICIENT_INTERVALS_SCHEMA)
+    return stored(out, scratch_path(spark, "coefficient_intervals"))
+
+
+def auc_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the model with a 95% interval from refits on household resamples."""
+    scaled, beta = _fitted(spark, tables_dir)
+    full = MD.auc_score(MD.score(scaled, beta)).first()["auc"]
+    frame = fan_out(MC.bootstrap_frame(scaled, PARAMS.n_replicates, PARAMS.seed))
+    boot = MC.fit_logistic_variants(frame, "b", weight="_w", inverse_regularisation=PARAMS.inverse_regularisation)
+    aucs = MC.auc_variants(MC.score_variants(frame, "b", boot), "b", weight="_w")["auc"].dropna().to_numpy()
+    lo, hi = (float(v) for v in np.percentile(aucs, [2.5, 97.5])) if aucs.size else (None, None)
+    return spark.createDataFrame([(full, lo, hi)], "auc double, auc_ci_low double, auc_ci_high double")
+
+
+def shuffle_label_test(spark: SparkSession, tables_dir: str, gate: float = 0.60) -> DataFrame:
+    """Refit on label permutations; every permuted AUC must stay below the gate."""
+    scaled, _ = _fitted(spark, tables_dir)
+    frame = fan_out(MC.permuted_frame(scaled, PARAMS.n_permutations, PARAMS.shuffle_seed))
+    betas = MC.fit_logistic_variants(frame, "perm", inverse_regularisation=PARAMS.inverse_regularisation)
+    aucs = MC.auc_variants(MC.score_variants(frame, "perm", betas), "perm").sort_values("perm")
+    vals = aucs["auc"].to_numpy(dtype=float)
+    rows = [
+        (int(r.perm), float(r.auc), bool(r.auc < gate), float(np.nanmedian(vals)), float(np.nanmax(vals)), bool(np.all(vals < gate)))
+        for r in aucs.itertuples(index=False)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "permutation bigint, auc double, below_gate boolean, median_auc double, max_auc double, passes boolean",
+    )
+
+
+def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC lost when the model is refitted without each feature."""
+    scaled, beta = _fitted(spark, tables_dir)
+    full = MD.auc_score(MD.score(scaled, beta)).first()["auc"]
+    feats = list(MODEL_FEATURES)
+    variants = {f: [g for g in feats if g != f] for f in feats}
+    frame = fan_out(MC.masked_frame(scaled, variants))
+    betas = MC.fit_logistic_variants(frame, "variant", inverse_regularisation=PARAMS.inverse_regularisation)
+    aucs = MC.auc_variants(MC.score_variants(frame, "variant", betas), "variant").set_index("variant")["auc"]
+    rows = []
+    for f in feats:
+        a = float(aucs[f])
+        rows.append((f, a, full - a, MC.ablation_role(full - a)))
+    return spark.createDataFrame(rows, "feature string, auc_without double, auc_drop double, role string")
+
+
+def recency_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full model AUC against a recency-only model."""
+    scaled, beta = _fitted(spark, tables_dir)
+    full = MD.auc_score(MD.score(scaled, beta)).first()["auc"]
+    frame = MC.masked_frame(scaled, {"recency_only": ["recency_days"]})
+    betas = MC.fit_logistic_variants(frame, "variant", inverse_regularisation=PARAMS.inverse_regularisation)
+    rec = float(MC.auc_variants(MC.score_variants(frame, "variant", betas), "variant")["auc"].iloc[0])
+    return spark.createDataFrame([(full, rec, full - rec)], "auc_full double, auc_recency_only double, lift double")

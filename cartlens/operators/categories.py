@@ -12,17 +12,13 @@ is collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cartlens.functions.hashing import poisson1, uniform01
 from cartlens.functions.money import from_units, to_units
 from cartlens.functions.numeric import round_half_away, safe_div
+from cartlens.operators.resampling import cell_count_ci, household_weight, replicate_ids
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.purchases import VALID_LINES_SQL
 from cartlens.sources.taxonomy import map_lookup
@@ -389,9 +385,9 @@ def growth_ci(
             F.sum(F.when(F.col("year") == F.lit(last), to_units(F.col("line_value"))).otherwise(F.lit(0))).alias("u1"),
         )
     )
-    rep = per.select(
-        "super_category", "u0", "u1", F.explode(F.sequence(F.lit(0), F.lit(b_count - 1))).alias("b"), "household_id"
-    ).withColumn("w", poisson1(uniform01(F.lit(params.seed), F.col("b"), F.col("household_id"))))
+    rep = per.select("super_category", "u0", "u1", replicate_ids(b_count).alias("b"), "household_id").withColumn(
+        "w", household_weight(params.seed)
+    )
     sums = rep.groupBy("super_category", "b").agg(
         F.sum(F.col("w") * F.col("u0")).alias("g0"), F.sum(F.col("w") * F.col("u1")).alias("g1")
     )
@@ -405,52 +401,29 @@ def growth_ci(
     return sg.select("super_category", "cagr_4y").join(ci, "super_category", "left")
 
 
-def _gateway_lift_draws(pdf: pd.DataFrame, n_replicates: int, seed: int) -> pd.DataFrame:
-    """Exact household bootstrap of one category's lift from its four cell counts.
-
-    Drawing n households with replacement puts a multinomial number of draws in each of
-    the cells (new buyer, new non-buyer, established buyer, established non-buyer); the
-    lift depends on the households only through these counts."""
-    out = []
-    for row in pdf.itertuples(index=False):
-        n_new, n_est = int(row.n_new or 0), int(row.n_est or 0)
-        nb, eb = int(row.new_buyers or 0), int(row.est_buyers or 0)
-        n = n_new + n_est
-        lo = hi = None
-        if n > 0:
-            key = zlib.crc32(str(row.super_category).encode("utf-8"))
-            rng = np.random.default_rng([seed, key])
-            p = np.array([nb, n_new - nb, eb, n_est - eb], dtype=float) / n
-            draws = rng.multinomial(n, p, size=n_replicates).astype(float)
-            nn = draws[:, 0] + draws[:, 1]
-            ne = draws[:, 2] + draws[:, 3]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                lift = (draws[:, 0] / nn) / (draws[:, 2] / ne)
-            lift = lift[np.isfinite(lift)]
-            if lift.size:
-                lo, hi = np.percentile(lift, [2.5, 97.5])
-        out.append((row.super_category, lo, hi))
-    return pd.DataFrame(out, columns=["super_category", "lift_ci_low", "lift_ci_high"])
+def _lift(draws: np.ndarray) -> np.ndarray:
+    # cells: new buyer, new non-buyer, established buyer, established non-buyer
+    new_pen = draws[:, 0] / (draws[:, 0] + draws[:, 1])
+    est_pen = draws[:, 2] / (draws[:, 2] + draws[:, 3])
+    return new_pen / est_pen
 
 
 def gateway_lift_ci(cells: DataFrame, params: PanelParams = DEFAULT_PARAMS, n_replicates: int | None = None) -> DataFrame:
     """Household-resampled 95% interval of each category's gateway lift.
 
-    Works on per-category sufficient statistics (four counts), one small group per
-    category, so its cost does not grow with the number of households."""
-    b_count = n_replicates or params.n_replicates
-    seed = params.seed
-    schema = T.StructType(
-        [
-            T.StructField("super_category", T.StringType()),
-            T.StructField("lift_ci_low", T.DoubleType()),
-            T.StructField("lift_ci_high", T.DoubleType()),
-        ]
-    )
-    ci = (
-        cells.select("super_category", "new_buyers", "est_buyers", "n_new", "n_est")
-        .groupBy("super_category")
-        .applyInPandas(lambda pdf: _gateway_lift_draws(pdf, b_count, seed), schema)
+    The lift depends on the households only through four counts per category (cohort ×
+    buyer), so replicates are multinomial draws of those counts: exact household
+    resampling at a cost that does not grow with the number of households."""
+    c = cells.select(
+        "super_category",
+        F.col("new_buyers").alias("c0"),
+        (F.col("n_new") - F.col("new_buyers")).alias("c1"),
+        F.col("est_buyers").alias("c2"),
+        (F.col("n_est") - F.col("est_buyers")).alias("c3"),
+    )
+    ci = cell_count_ci(
+        c, ["super_category"], ["c0", "c1", "c2", "c3"], _lift, ("lift_ci_low", "lift_ci_high"),
+        n_replicates or params.n_replicates, params.seed,
     )
     gw = cohort_gateway(cells).select("super_category", "gateway_lift")
     return gw.join(ci, "super_category", "left")

@@ -157,18 +157,26 @@ def brier_score(scores: DataFrame, prob: str = "prob_dropoff_q3", label: str = "
     )
 
 
-def _score_counts(scores: DataFrame, prob: str, label: str, groups=()) -> DataFrame:
+def _score_counts(scores: DataFrame, prob: str, label: str, groups=(), weight: str | None = None) -> DataFrame:
+    w = F.col(weight).cast("double") if weight else F.lit(1)
     return scores.groupBy(*groups, F.col(prob).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        F.sum(F.when(F.col(label) == 1, w).otherwise(F.lit(0))).alias("_pos"),
+        F.sum(F.when(F.col(label) == 0, w).otherwise(F.lit(0))).alias("_neg"),
     )
 
 
 def auc_by_group(
-    scores: DataFrame, prob: str = "prob_dropoff_q3", label: str = "is_dropoff_q3", groups=(), rows_per_range: int = ROWS_PER_RANGE
+    scores: DataFrame,
+    prob: str = "prob_dropoff_q3",
+    label: str = "is_dropoff_q3",
+    groups=(),
+    rows_per_range: int = ROWS_PER_RANGE,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact ROC AUC with ties counted half, per group: distinct scores are ranked once
-    (distributed), the negatives below each score come from a running sum."""
-    counts = _score_counts(scores, prob, label, groups)
+    (distributed), the negatives below each score come from a running sum.  With
+    ``weight`` each row counts that many times (a resampled household)."""
+    counts = _score_counts(scores, prob, label, groups, weight)
     ranked = with_positions(counts, order=[("_s", True)], groups=list(groups), sums=["_neg"], rows_per_range=rows_per_range)
     below = F.col("cum__neg") - F.col("_neg")
     agg = ranked.groupBy(*groups).agg(
