@@ -602,3 +602,25 @@ def recency_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     betas = MC.fit_logistic_variants(frame, "variant", inverse_regularisation=PARAMS.inverse_regularisation)
     rec = float(MC.auc_variants(MC.score_variants(frame, "variant", betas), "variant")["auc"].iloc[0])
     return spark.createDataFrame([(full, rec, full - rec)], "auc_full double, auc_recency_only double, lift double")
+
+
+# ---------------------------------------------------------------- resampled segment tables
+
+
+def overindex_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over-index ratios with household-resampled 95% intervals and significance."""
+    return SG.overindex_ci(_overindex(spark, tables_dir), PARAMS)
+
+
+def overindex_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard extract of the over-index table, written as one CSV file."""
+    out = fan_out(SG.overindex_extract(SG.overindex_ci(_overindex(spark, tables_dir), PARAMS)))
+    write_extract(out, scratch_path(spark, "overindex_extract"))
+    return out
+
+
+def segment_risk_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment revenue at risk with household-resampled 95% intervals (stored)."""
+    _, members, seg = _segment_risk(spark, tables_dir)
+    out = RK.segment_risk_ci(members, seg, PARAMS)
+    return stored(out, scratch_path(spark, "segment_risk_ci"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.numeric import round_half_away, safe_div
 from cartlens.operators.ordering import exact_percentiles
+from cartlens.operators.resampling import centered_total_ci
 from cartlens.operators.segments import segment_members, top_and_bottom
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 
@@ -187,3 +188,25 @@ def risk_segment_extract(seg: DataFrame) -> DataFrame:
         round_half_away(F.col("rar_per_household"), 2).alias("rar_per_household"),
         round_half_away(F.lit(100.0) * F.col("rar_share"), 2).alias("rar_share_pct"),
     )
+
+
+def segment_risk_ci(members: DataFrame, seg: DataFrame, params: PanelParams = DEFAULT_PARAMS, n_replicates: int | None = None) -> DataFrame:
+    """Segment risk rows with a 95% interval of the segment's total revenue at risk when its
+    households are resampled; the lower bound is floored at zero."""
+    ci = centered_total_ci(
+        members.join(seg.select("dimension", "value"), ["dimension", "value"], "left_semi"),
+        ["dimension", "value"],
+        "dollar_at_risk",
+        n_replicates or params.n_replicates,
+        params.seed,
+    )
+    return seg.join(ci, ["dimension", "value"], "left").select(
+        "dimension",
+        "value",
+        "n_households",
+        "rar_total",
+        "rar_per_household",
+        "rar_share",
+        F.greatest(F.col("ci_lower"), F.lit(0.0)).alias("ci_lower"),
+        "ci_upper",
+    )

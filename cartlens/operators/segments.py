@@ -8,11 +8,13 @@ instead of one filter-and-count job per answer.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.numeric import safe_div
+from cartlens.functions.numeric import round_half_away, safe_div
 from cartlens.operators.household import HOUSEHOLD_DECILES_SQL, HOUSEHOLD_VALUE_SQL
+from cartlens.operators.resampling import cell_count_ci
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.survey import ATTRIBUTES, SURVEY_INGEST_SQL
 
@@ -352,3 +354,60 @@ select (select count(*) from hv)::bigint as n_panel,
   (select count(*) from respondents)::bigint as n_respondents,
   (select count(*) from respondents where response_id not in (select household_id from purchases))::bigint as n_respondents_without_purchases
 """.replace("{hv}", HOUSEHOLD_VALUE_SQL)
+
+
+# ---------------------------------------------------------------- resampled intervals
+
+
+def _overindex_draws(draws: np.ndarray) -> np.ndarray:
+    # cells: top member, top non-member, other member, other non-member
+    n = draws.sum(axis=1)
+    top = draws[:, 0] + draws[:, 1]
+    members = draws[:, 0] + draws[:, 2]
+    pct_top = np.divide(draws[:, 0], top, out=np.zeros_like(top), where=top > 0)
+    ratio = pct_top / (members / n) - 1.0
+    ratio[members == 0] = np.nan
+    return ratio
+
+
+def overindex_ci(points: DataFrame, params: PanelParams = DEFAULT_PARAMS, n_replicates: int | None = None) -> DataFrame:
+    """Household-resampled 95% interval of each over-index ratio with significance flags.
+
+    A segment's ratio depends on the households only through four counts (top decile ×
+    member), so each replicate is a multinomial draw of those counts: exact household
+    resampling whose cost does not grow with the panel."""
+    cells = points.select(
+        "dimension",
+        "value",
+        F.col("top_members").alias("c0"),
+        (F.col("n_top") - F.col("top_members")).alias("c1"),
+        (F.col("sample_n") - F.col("top_members")).alias("c2"),
+        (F.col("n_panel") - F.col("n_top") - F.col("sample_n") + F.col("top_members")).alias("c3"),
+    )
+    ci = cell_count_ci(
+        cells, ["dimension", "value"], ["c0", "c1", "c2", "c3"], _overindex_draws, ("ci_lower", "ci_upper"),
+        n_replicates or params.n_replicates, params.seed,
+    )
+    sig = ~((F.col("ci_lower") <= 0) & (F.col("ci_upper") >= 0))
+    return points.select(*OVERINDEX_COLUMNS).join(ci, ["dimension", "value"], "left").select(
+        *OVERINDEX_COLUMNS, "ci_lower", "ci_upper", sig.alias("significant"), sig.alias("included_in_report")
+    )
+
+
+def overindex_extract(ci: DataFrame) -> DataFrame:
+    """Dashboard rows of the over-index table: labels and percent values."""
+    def pct(c: str) -> Column:
+        return round_half_away(F.lit(100.0) * F.col(c), 1)
+
+    return ci.select(
+        F.concat_ws(": ", F.col("dimension"), F.col("value")).alias("label"),
+        "dimension",
+        "value",
+        pct("overindex_ratio").alias("over_index_pct"),
+        pct("ci_lower").alias("ci_low_pct"),
+        pct("ci_upper").alias("ci_high_pct"),
+        pct("pct_in_top10").alias("pct_in_top10"),
+        pct("pct_in_sample").alias("pct_in_sample"),
+        "significant",
+        "included_in_report",
+    )
