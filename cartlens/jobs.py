@@ -8,9 +8,12 @@ the model table) are materialised once per query where several steps read them.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators import audits as AU
 from cartlens.operators import categories as CT
 from cartlens.operators import concentration as C
 from cartlens.operators import features as FT
@@ -624,3 +627,135 @@ def segment_risk_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, members, seg = _segment_risk(spark, tables_dir)
     out = RK.segment_risk_ci(members, seg, PARAMS)
     return stored(out, scratch_path(spark, "segment_risk_ci"))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def date_format_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many order_date texts each candidate date form parses, with the date range."""
+    return AU.date_format_probe(PanelTables(spark, tables_dir).purchases()).drop("_idx")
+
+
+def best_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first candidate date form that parses at least 95% of order dates."""
+    return AU.best_date_format(AU.date_format_probe(PanelTables(spark, tables_dir).purchases()))
+
+
+def deterministic_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sample of 1,000 raw purchase rows."""
+    return AU.deterministic_sample(PanelTables(spark, tables_dir).purchases(), 1000, PARAMS.seed)
+
+
+INPUT_TABLES = ("purchases", "respondents", "category_map", "category_rules")
+
+
+def input_table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and schema of each input table, as stored."""
+    t = PanelTables(spark, tables_dir)
+    return AU.input_table_manifest({n: spark.read.parquet(t.path(n)) for n in INPUT_TABLES})
+
+
+def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, modification time, rows and content checksum of every input file."""
+    t = PanelTables(spark, tables_dir)
+    return AU.file_manifest(spark, {n: t.path(n) for n in INPUT_TABLES})
+
+
+def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category, decile and household totals, and risk totals, agree within a dollar."""
+    deciles = _deciles(spark, tables_dir)
+    rar = _rar(spark, tables_dir)
+    return AU.reconcile_totals(
+        _rollup(spark, tables_dir), H.decile_contribution(deciles), deciles, RK.decile_risk(rar), rar
+    )
+
+
+def identity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Algebraic identities of the layer outputs hold to 1e-6."""
+    deciles = _deciles(spark, tables_dir)
+    model = _modeling(spark, tables_dir)
+    return AU.identity_checks(
+        C.driver_split(deciles, PARAMS),
+        H.decile_contribution(deciles),
+        FT.dormancy_split(model),
+        FT.label_prevalence(model),
+    )
+
+
+def expectation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline panel metrics against configured plausibility bands."""
+    raw = PanelTables(spark, tables_dir).purchases()
+    deciles = _deciles(spark, tables_dir)
+    scores = _scores(spark, tables_dir)
+    driver = {r["metric"]: r for r in C.driver_split(deciles, PARAMS).collect()}
+    contribution = {r["decile"]: r for r in H.decile_contribution(deciles).collect()}
+    n_raw = raw.count()
+    metrics = {
+        "gini": C.gini(deciles).first()["gini"],
+        "top_decile_share": contribution.get(PARAMS.top_group, {"pct_of_total_gmv": None})["pct_of_total_gmv"],
+        "dropoff_prevalence": FT.label_prevalence(_modeling(spark, tables_dir)).first()["prevalence"],
+        "auc": MD.auc_score(scores).first()["auc"],
+        "brier_skill_gain": MD.brier_score(scores).first()["skill_gain"],
+        "frequency_log_share": driver["line_items_per_user"]["log_share"],
+        "valid_line_share": (P.valid_lines(raw).count() / n_raw) if n_raw else None,
+    }
+    return AU.expectation_checks(metrics, spark=spark)
+
+
+def compare_implementations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household value from the DataFrame operators against an independent Spark SQL
+    statement over the same lines, compared column by column by household."""
+    lines = _lines(spark, tables_dir)
+    view = f"cartlens_lines_{uuid.uuid4().hex[:8]}"
+    lines.createOrReplaceTempView(view)
+    sql_side = spark.sql(
+        AU.HOUSEHOLD_VALUE_SPARK_SQL.format(lines=view, cutoff=PARAMS.cutoff_date, cap=PARAMS.cap_date)
+    )
+    return AU.compare_tables(H.household_value(lines, PARAMS), sql_side, ["household_id"])
+
+
+# ---------------------------------------------------------------- entry points that write
+
+
+def build_layer_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build household value, deciles, decile contribution, as-of features and the outcome
+    in dependency order; each step writes its table (replacing an earlier run) and the next
+    step reads the written table.  Returns rows written per step."""
+    t = PanelTables(spark, tables_dir)
+    t.require("purchases")
+    out = (out_dir or scratch_path(spark, "layers")).rstrip("/")
+    lines = _lines(spark, tables_dir)
+    value = stored(H.household_value(lines, PARAMS), f"{out}/household_value")
+    deciles = stored(H.household_deciles(value, PARAMS), f"{out}/household_deciles")
+    contribution = stored(H.decile_contribution(deciles), f"{out}/decile_contribution")
+    features = stored(FT.household_features(lines, value, PARAMS), f"{out}/household_features")
+    outcome = stored(FT.dropoff_outcome(P.classify(t.purchases()), value, PARAMS), f"{out}/dropoff_outcome")
+    steps = [value, deciles, contribution, features, outcome]
+    names = ["household_value", "household_deciles", "decile_contribution", "household_features", "dropoff_outcome"]
+    rows = [(n, i + 1, s.count()) for i, (n, s) in enumerate(zip(names, steps))]
+    return spark.createDataFrame(rows, "step string, step_order bigint, n_rows bigint")
+
+
+def dashboard_extracts_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the layer tables the dashboard reads, then write the six extracts, each as one
+    CSV file with header, from the stored tables only.  Returns rows written per extract."""
+    out = (out_dir or scratch_path(spark, "dashboard")).rstrip("/")
+    value = stored(_household_value(spark, tables_dir), f"{out}/tables/household_value")
+    deciles = stored(H.household_deciles(value, PARAMS), f"{out}/tables/household_deciles")
+    points = stored(_overindex(spark, tables_dir), f"{out}/tables/overindex_points")
+    rar = stored(_rar(spark, tables_dir), f"{out}/tables/revenue_at_risk")
+    members = RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS)
+    seg = stored(RK.segment_risk(members, rar, PARAMS), f"{out}/tables/segment_risk")
+    sg = stored(_scale_growth(spark, tables_dir), f"{out}/tables/category_scale_growth")
+    lorenz = stored(C.lorenz_points(value), f"{out}/tables/lorenz_points")
+    extracts = {
+        "lorenz_extract": C.lorenz_extract(lorenz, value.count()),
+        "decile_extract": C.decile_extract(H.decile_contribution(deciles)),
+        "overindex_extract": SG.overindex_extract(SG.overindex_ci(points, PARAMS)),
+        "risk_decile_extract": RK.risk_decile_extract(RK.decile_risk(rar)),
+        "risk_segment_extract": RK.risk_segment_extract(seg),
+        "allocation_extract": CT.allocation_extract(CT.quadrant(sg, PARAMS), sg),
+    }
+    rows = [(name, write_extract(df, f"{out}/extracts/{name}")) for name, df in extracts.items()]
+    return spark.createDataFrame(rows, "extract string, n_rows bigint")

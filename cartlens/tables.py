@@ -20,6 +20,14 @@ class PanelTables:
         single = f"{base}/{name}.parquet"
         return single if not os.path.isdir(base) or os.path.exists(single) else f"{base}/{name}"
 
+    def require(self, *names: str) -> None:
+        """Fail before any work when an input table cannot be read."""
+        for n in names:
+            try:
+                self.spark.read.parquet(self.path(n)).schema
+            except Exception as e:
+                raise FileNotFoundError(f"input table {n!r} not found under {self.tables_dir}") from e
+
     def purchases(self) -> DataFrame:
         return P.read_purchases(self.spark, self.path("purchases"))
 
