@@ -17,6 +17,7 @@ from cartlens.operators.household import (
 )
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.purchases import VALID_LINES_SQL
+from cartlens.operators.scalars import with_scalars
 
 LORENZ_SCHEMA = T.StructType(
     [
@@ -39,7 +40,7 @@ def lorenz_points(value: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> Dat
         rows_per_range=rows_per_range,
     )
     total = units.agg(F.sum("u").alias("_S"))
-    pts = ranked.crossJoin(F.broadcast(total)).select(
+    pts = with_scalars(ranked, total).select(
         F.col("position").cast("long").alias("point_index"),
         (F.col("position") / F.lit(float(n))).alias("cum_population_share"),
         F.when(F.col("_S") == 0, F.col("position") / F.lit(float(n)))
@@ -204,7 +205,7 @@ def winsorized_sensitivity(deciles: DataFrame, params: PanelParams = DEFAULT_PAR
     top = F.col("decile") == params.top_group
     x = F.col("total_gmv")
     capped = F.least(x, F.col("p99_value"))
-    a = deciles.crossJoin(F.broadcast(p)).agg(
+    a = with_scalars(deciles, p).agg(
         F.first("p99_value").alias("p99_value"),
         F.count_if(x > F.col("p99_value")).alias("n_capped"),
         F.sum(F.when(top, x).otherwise(0.0)).alias("_t"),

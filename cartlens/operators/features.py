@@ -15,6 +15,7 @@ from cartlens.functions.numeric import log_ratio, safe_div
 from cartlens.operators.ordering import exact_percentiles
 from cartlens.params import DEFAULT_PARAMS, MODEL_FEATURES, PanelParams
 from cartlens.sources.purchases import VALID_LINES_SQL
+from cartlens.operators.scalars import with_scalars
 
 FEATURE_COLUMNS = [
     "household_id",
@@ -193,7 +194,7 @@ def dormancy_split(model: DataFrame) -> DataFrame:
     )
     both = spark.createDataFrame([("dormant",), ("active",)], "segment string")
     total = model.agg(F.sum("is_dropoff_q3").alias("_all"))
-    j = both.join(per, on="segment", how="left").crossJoin(F.broadcast(total))
+    j = with_scalars(both.join(per, on="segment", how="left"), total)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     d = F.coalesce(F.col("d"), F.lit(0)).cast("long")
     return j.select(
@@ -251,7 +252,7 @@ def leak_check(features: DataFrame, active_rows: DataFrame, value: DataFrame, pa
     outcome_ok = F.when(F.col("min_outcome_date").isNull(), F.lit(True)).otherwise(
         (F.col("min_outcome_date") >= cutoff) & (F.col("max_outcome_date") < F.lit(params.outcome_end))
     )
-    return f.crossJoin(o).select(
+    return with_scalars(f, o).select(
         cutoff.alias("cutoff"),
         "max_feature_date",
         features_ok.alias("features_ok"),

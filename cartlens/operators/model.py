@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.numeric import safe_div
 from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, remainder_last_bins, with_positions
 from cartlens.params import MODEL_FEATURES
+from cartlens.operators.scalars import with_scalars
 
 
 class ScalingError(AssertionError):
@@ -211,7 +212,7 @@ def roc_points(scores: DataFrame, prob: str = "prob_dropoff_q3", label: str = "i
     counts = _score_counts(scores, prob, label)
     ranked = with_positions(counts, order=[("_s", False)], sums=["_pos", "_neg"])
     tot = counts.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
-    pts = ranked.crossJoin(F.broadcast(tot)).select(
+    pts = with_scalars(ranked, tot).select(
         F.col("position").cast("long").alias("point_index"),
         F.col("_s").alias("threshold"),
         safe_div(F.col("cum__neg"), F.col("N")).alias("fpr"),

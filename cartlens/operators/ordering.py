@@ -225,15 +225,13 @@ def exact_percentiles(
     the ascending list, as numpy's default), per group, without collecting a group.
 
     Returns ``groups..., q, value`` with one row per (group, q)."""
-    spark = df.sparkSession
     base = df.select(*groups, F.col(value).cast("double").alias("_v"), F.col(tiebreak).alias("_t"))
     ranked = with_positions(
         base, order=[("_v", True), ("_t", True)], groups=groups, rows_per_range=rows_per_range
     )
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    qdf = spark.createDataFrame([(float(q),) for q in quantiles], "q double")
     want = (
-        sizes.crossJoin(F.broadcast(qdf))
+        sizes.select("*", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q"))
         .withColumn("_pos", F.col("q") * (F.col("_n") - F.lit(1)))
         .withColumn("_lo", F.floor("_pos").cast("long") + F.lit(1))
         .withColumn("_hi", F.ceil("_pos").cast("long") + F.lit(1))

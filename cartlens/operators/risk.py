@@ -11,6 +11,7 @@ from cartlens.operators.ordering import exact_percentiles
 from cartlens.operators.resampling import centered_total_ci
 from cartlens.operators.segments import segment_members, top_and_bottom
 from cartlens.params import DEFAULT_PARAMS, PanelParams
+from cartlens.operators.scalars import with_scalars
 
 RAR_COLUMNS = ["household_id", "prob_dropoff_q3", "prob_active_q3", "expected_q3_gmv", "dollar_at_risk", "decile"]
 SEGMENT_RISK_COLUMNS = ["dimension", "value", "n_households", "rar_total", "rar_per_household", "rar_share", "rar_panel_share"]
@@ -40,7 +41,7 @@ def decile_risk(rar: DataFrame) -> DataFrame:
         F.avg("prob_dropoff_q3").alias("mean_prob_dropoff"),
     )
     tot = rar.agg(F.sum("dollar_at_risk").alias("_panel"))
-    return per.crossJoin(F.broadcast(tot)).select(
+    return with_scalars(per, tot).select(
         F.col("decile").cast("long"),
         F.col("n_households").cast("long"),
         "rar_total",
@@ -83,8 +84,7 @@ def segment_risk(members: DataFrame, rar: DataFrame, params: PanelParams = DEFAU
     )
     tot = rar.agg(F.sum("dollar_at_risk").alias("_panel"))
     return (
-        per.filter(F.col("n_households") >= params.min_support)
-        .crossJoin(F.broadcast(tot))
+        with_scalars(per.filter(F.col("n_households") >= params.min_support), tot)
         .select(
             "dimension",
             "value",
@@ -123,7 +123,7 @@ def risk_profile(rar: DataFrame, actual_q3: DataFrame) -> DataFrame:
         safe_div(F.count_if(F.col("dollar_at_risk") == 0), F.count(F.lit(1))).alias("zero_share"),
         F.sum("expected_q3_gmv").alias("_exp"),
     )
-    j = a.crossJoin(p).crossJoin(actual_q3)
+    j = with_scalars(a, p, actual_q3)
     return j.select(
         "panel_rar",
         "mean_rar",
@@ -169,7 +169,7 @@ def independence_check(rar: DataFrame) -> DataFrame:
 def risk_decile_extract(drisk: DataFrame) -> DataFrame:
     tot = drisk.agg(F.sum("rar_total").alias("_panel"))
     dollars = round_half_away(F.col("rar_total"), 2)
-    return drisk.crossJoin(F.broadcast(tot)).select(
+    return with_scalars(drisk, tot).select(
         "decile",
         dollars.alias("rar_dollars"),
         round_half_away(F.lit(100.0) * safe_div(dollars, F.col("_panel")), 2).alias("panel_share_pct"),

@@ -17,6 +17,7 @@ from cartlens.operators.household import HOUSEHOLD_DECILES_SQL, HOUSEHOLD_VALUE_
 from cartlens.operators.resampling import cell_count_ci
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.survey import ATTRIBUTES, SURVEY_INGEST_SQL
+from cartlens.operators.scalars import with_scalars
 
 # Multi-select race answer: flag column and the exact base answer text it matches.
 RACE_TOKENS = [
@@ -117,7 +118,7 @@ def attribute_value_counts(demographics: DataFrame) -> DataFrame:
     ).select("m.dimension", "m.value")
     counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n_households"))
     n = demographics.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(n)).select(
+    return with_scalars(counts, n).select(
         "dimension",
         "value",
         F.col("n_households").cast("long"),
@@ -166,8 +167,7 @@ def overindex_points(members: DataFrame, demographics: DataFrame, params: PanelP
     pct_top = safe_div(F.col("_top_members"), F.col("_n_top"))
     pct_all = safe_div(F.col("sample_n"), F.col("_n"))
     return (
-        seg.filter(F.col("sample_n") >= params.min_support)
-        .crossJoin(F.broadcast(sizes))
+        with_scalars(seg.filter(F.col("sample_n") >= params.min_support), sizes)
         .select(
             "dimension",
             "value",

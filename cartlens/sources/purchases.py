@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cartlens.functions.dates import MDY2, parse_strict
 from cartlens.params import DEFAULT_COLUMNS, LineColumns
+from cartlens.operators.scalars import with_scalars
 
 PURCHASES_SCHEMA = T.StructType(
     [
@@ -141,7 +142,7 @@ def write_ingest(
     n_rej = (
         spark.read.parquet(quarantine_path).groupBy().count().withColumnRenamed("count", "n_rejected")
     )
-    return n_read.crossJoin(n_valid).crossJoin(n_rej)
+    return with_scalars(n_read, n_valid, n_rej)
 
 
 def read_lines(spark: SparkSession, lines_path: str) -> DataFrame:
