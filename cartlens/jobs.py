@@ -89,7 +89,9 @@ def _modeling(spark, tables_dir) -> DataFrame:
 
 def _scaled(spark, tables_dir) -> DataFrame:
     model = _modeling(spark, tables_dir)
-    scaling = [r.asDict() for r in MD.scaling_table(model).collect()]
+    # the caps, means and stds are kept as a table so new households can be scored alike
+    table = stored(MD.scaling_table(model), scratch_path(spark, "scaling_table"))
+    scaling = [r.asDict() for r in table.collect()]
     scaled = fan_out(MD.apply_scaling(model, scaling))
     MD.assert_bounded(scaled)
     return scaled
@@ -121,12 +123,26 @@ def _scaled_from(spark, tables_dir, value) -> DataFrame:
     return scaled
 
 
+def _extract(spark, df: DataFrame, name: str) -> DataFrame:
+    """Materialise a small dashboard table, write it as one CSV file, and return it."""
+    out = fan_out(df)
+    write_extract(out, scratch_path(spark, name))
+    return out
+
+
 # ---------------------------------------------------------------- ingest
 
 
 def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid purchase lines with parsed date and line value."""
-    return P.valid_lines(PanelTables(spark, tables_dir).purchases())
+    """Valid purchase lines with parsed date and line value.
+
+    Writes the lines partitioned by order year and the quarantine with reasons, checks that
+    rows read equal valid plus rejected rows, and continues from the written line table."""
+    root = scratch_path(spark, "ingest")
+    counts = P.write_ingest(PanelTables(spark, tables_dir).purchases(), f"{root}/lines", f"{root}/quarantine").first()
+    if counts["n_read"] != counts["n_valid"] + counts["n_rejected"]:
+        raise AssertionError(f"ingest lost rows: {counts.asDict()}")
+    return P.read_lines(spark, f"{root}/lines").select(*P.LINE_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +160,7 @@ def household_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household table plus equal-count pre-cutoff value decile (1 = top)."""
-    return H.household_deciles(_household_value(spark, tables_dir), PARAMS)
+    return stored(H.household_deciles(_household_value(spark, tables_dir), PARAMS), scratch_path(spark, "household_deciles"))
 
 
 def decile_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +189,7 @@ def lorenz_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lorenz_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lorenz curve at 101 population points, in percent."""
     hv = _household_value(spark, tables_dir)
-    return C.lorenz_extract(fan_out(C.lorenz_points(hv)), hv.count())
+    return _extract(spark, C.lorenz_extract(fan_out(C.lorenz_points(hv)), hv.count()), "lorenz_extract")
 
 
 def gini(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +219,7 @@ def winsorized_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decile contribution in percent, for the dashboard."""
-    return C.decile_extract(H.decile_contribution(_deciles(spark, tables_dir)))
+    return _extract(spark, C.decile_extract(H.decile_contribution(_deciles(spark, tables_dir))), "decile_extract")
 
 
 # ---------------------------------------------------------------- layer 1: survey segments
@@ -261,7 +277,7 @@ def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing and lagged window features as of the cutoff."""
-    feats = fan_out(_features(spark, tables_dir))
+    feats = stored(_features(spark, tables_dir), scratch_path(spark, "household_features"))
     FT.assert_before_cutoff(feats, PARAMS)
     return feats
 
@@ -279,14 +295,14 @@ def aov_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight-feature model table; fails on any NULL."""
-    d = fan_out(_derived(spark, tables_dir))
+    d = stored(_derived(spark, tables_dir), scratch_path(spark, "derived_features"))
     FT.assert_no_nulls(d, "derived features")
     return d
 
 
 def dropoff_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """1 when a panel household placed no order in the outcome quarter."""
-    return _outcome(spark, tables_dir)
+    """1 when a panel household placed no order in the outcome quarter (stored table)."""
+    return stored(_outcome(spark, tables_dir), scratch_path(spark, "dropoff_outcome"))
 
 
 def modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +348,8 @@ def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def propensity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2 logistic drop-off model coefficients."""
     _, beta = _fitted(spark, tables_dir)
-    return MD.coefficient_frame(spark, beta)
+    # stored so that scoring jobs can read the coefficients back
+    return stored(MD.coefficient_frame(spark, beta), scratch_path(spark, "propensity_coefficients"))
 
 
 def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,8 +386,8 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected next-quarter value and dollars at risk per household."""
-    return _rar(spark, tables_dir)
+    """Expected next-quarter value and dollars at risk per household (stored table)."""
+    return stored(_rar(spark, tables_dir), scratch_path(spark, "revenue_at_risk"))
 
 
 def decile_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,12 +431,12 @@ def independence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_decile_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue-at-risk decile ladder in dollars and percent."""
-    return RK.risk_decile_extract(RK.decile_risk(_rar(spark, tables_dir)))
+    return _extract(spark, RK.risk_decile_extract(RK.decile_risk(_rar(spark, tables_dir))), "risk_decile_extract")
 
 
 def risk_segment_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment revenue at risk with labels and rounded values."""
-    return RK.risk_segment_extract(_segment_risk(spark, tables_dir)[2])
+    return _extract(spark, RK.risk_segment_extract(_segment_risk(spark, tables_dir)[2]), "risk_segment_extract")
 
 
 # ---------------------------------------------------------------- layer 3: categories
