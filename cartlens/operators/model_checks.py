@@ -59,12 +59,15 @@ def fit_logistic_variants(
     inverse_regularisation: float = 1.0,
     max_iter: int = 50,
     tol: float = 1e-8,
+    init=None,
 ) -> pd.DataFrame:
     """Coefficients of one L2 logistic fit per value of ``group`` (intercept unpenalised).
 
     ``frame`` holds ``group``, the ``z_`` feature columns, the label and an optional row
     weight.  A feature column set to 0 in a variant is left out of that variant's model:
-    with the penalty its coefficient stays exactly 0."""
+    with the penalty its coefficient stays exactly 0.  ``init`` (intercept first) starts
+    every variant from the same coefficients, e.g. the full-data fit for resamples, which
+    saves Newton steps; the optimum does not depend on it."""
     spark = frame.sparkSession
     ids = np.array(sorted(r[0] for r in frame.select(group).distinct().collect()))
     if len(ids) > MAX_VARIANTS:
@@ -72,7 +75,7 @@ def fit_logistic_variants(
     k = len(features) + 1
     lam = np.full(k, 1.0 / inverse_regularisation)
     lam[0] = 0.0
-    beta = np.zeros((len(ids), k))
+    beta = np.zeros((len(ids), k)) if init is None else np.tile(np.asarray(init, dtype=float), (len(ids), 1))
     pos = {v: i for i, v in enumerate(ids.tolist())}
     xs = [F.lit(1.0)] + [F.col(f"z_{f}") for f in features]
     w = F.col(weight).cast("double") if weight else F.lit(1.0)

@@ -89,8 +89,14 @@ def _rejects_from_classified(c: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """One row per valid raw row, with parsed date and line value."""
-    return _lines_from_classified(classify(raw))
+    """One row per valid raw row, with parsed date and line value.
+
+    The price, quantity and non-NULL date conditions are stated on the raw columns first,
+    so they reach the Parquet scan and skip row groups; the strict date rule follows."""
+    pre = raw.filter(
+        F.col("order_date").isNotNull() & (F.col("unit_price") > 0) & (F.col("quantity") > 0)
+    )
+    return _lines_from_classified(classify(pre))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
