@@ -25,7 +25,9 @@ from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
 from cartlens.params import DEFAULT_PARAMS, MODEL_FEATURES
 from cartlens.session import scratch_path
-from cartlens.sinks import stored, write_extract
+from cartlens.plans.dashboard import write_extracts
+from cartlens.plans.layers import build_value_layer
+from cartlens.sinks import stored, write_extract, write_table
 from cartlens.sources import purchases as P
 from cartlens.sources import survey as SV
 from cartlens.sources.taxonomy import ordered_rules
@@ -743,42 +745,29 @@ def compare_implementations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_layer_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build household value, deciles, decile contribution, as-of features and the outcome
-    in dependency order; each step writes its table (replacing an earlier run) and the next
-    step reads the written table.  Returns rows written per step."""
+    in dependency order, writing each table (replacing an earlier run); fails before any
+    work when the purchases table is missing.  Returns rows written per step."""
     t = PanelTables(spark, tables_dir)
     t.require("purchases")
-    out = (out_dir or scratch_path(spark, "layers")).rstrip("/")
-    lines = _lines(spark, tables_dir)
-    value = stored(H.household_value(lines, PARAMS), f"{out}/household_value")
-    deciles = stored(H.household_deciles(value, PARAMS), f"{out}/household_deciles")
-    contribution = stored(H.decile_contribution(deciles), f"{out}/decile_contribution")
-    features = stored(FT.household_features(lines, value, PARAMS), f"{out}/household_features")
-    outcome = stored(FT.dropoff_outcome(P.classify(t.purchases()), value, PARAMS), f"{out}/dropoff_outcome")
-    steps = [value, deciles, contribution, features, outcome]
-    names = ["household_value", "household_deciles", "decile_contribution", "household_features", "dropoff_outcome"]
-    rows = [(n, i + 1, s.count()) for i, (n, s) in enumerate(zip(names, steps))]
-    return spark.createDataFrame(rows, "step string, step_order bigint, n_rows bigint")
+    return build_value_layer(t.purchases(), out_dir or scratch_path(spark, "layers"), PARAMS)
 
 
 def dashboard_extracts_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the layer tables the dashboard reads, then write the six extracts, each as one
     CSV file with header, from the stored tables only.  Returns rows written per extract."""
     out = (out_dir or scratch_path(spark, "dashboard")).rstrip("/")
-    value = stored(_household_value(spark, tables_dir), f"{out}/tables/household_value")
-    deciles = stored(H.household_deciles(value, PARAMS), f"{out}/tables/household_deciles")
-    points = stored(_overindex(spark, tables_dir), f"{out}/tables/overindex_points")
-    rar = stored(_rar(spark, tables_dir), f"{out}/tables/revenue_at_risk")
-    members = RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS)
-    seg = stored(RK.segment_risk(members, rar, PARAMS), f"{out}/tables/segment_risk")
-    sg = stored(_scale_growth(spark, tables_dir), f"{out}/tables/category_scale_growth")
-    lorenz = stored(C.lorenz_points(value), f"{out}/tables/lorenz_points")
-    extracts = {
-        "lorenz_extract": C.lorenz_extract(lorenz, value.count()),
-        "decile_extract": C.decile_extract(H.decile_contribution(deciles)),
-        "overindex_extract": SG.overindex_extract(SG.overindex_ci(points, PARAMS)),
-        "risk_decile_extract": RK.risk_decile_extract(RK.decile_risk(rar)),
-        "risk_segment_extract": RK.risk_segment_extract(seg),
-        "allocation_extract": CT.allocation_extract(CT.quadrant(sg, PARAMS), sg),
+    value = _household_value(spark, tables_dir)
+    rar = _rar(spark, tables_dir)
+    layer = {
+        "household_deciles": H.household_deciles(value, PARAMS),
+        "overindex_points": _overindex(spark, tables_dir),
+        "revenue_at_risk": rar,
+        "segment_risk": RK.segment_risk(RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS), rar, PARAMS),
+        "category_scale_growth": _scale_growth(spark, tables_dir),
+        "lorenz_points": C.lorenz_points(value),
     }
-    rows = [(name, write_extract(df, f"{out}/extracts/{name}")) for name, df in extracts.items()]
-    return spark.createDataFrame(rows, "extract string, n_rows bigint")
+    paths = {}
+    for name, df in layer.items():
+        paths[name] = f"{out}/tables/{name}"
+        write_table(df, paths[name])
+    return write_extracts(spark, paths, f"{out}/extracts", PARAMS)
