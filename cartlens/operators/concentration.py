@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from cartlens.functions.money import from_units, to_units
 from cartlens.functions.numeric import round_half_away, safe_div
+from cartlens.operators.materialize import fan_out
 from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, with_positions
 from cartlens.operators.household import (
     DECILE_CONTRIBUTION_SQL,
@@ -108,6 +109,8 @@ def gini_by_year(lines: DataFrame, params: PanelParams = DEFAULT_PARAMS, rows_pe
     per = capped.groupBy(F.year("order_date").cast("long").alias("year"), "household_id").agg(
         F.sum(to_units(F.col("line_value"))).alias("u")
     )
+    # the (year, household) table is read by the ranking several times: materialise it once
+    per = fan_out(per)
     years = per.select("year").distinct()
     active = per.filter(F.col("u") > 0)
     ranked = with_positions(

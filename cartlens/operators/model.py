@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numeric import safe_div
+from cartlens.operators.materialize import fan_out
 from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, remainder_last_bins, with_positions
 from cartlens.params import MODEL_FEATURES
 from cartlens.operators.scalars import with_scalars
@@ -177,7 +178,8 @@ def auc_by_group(
     """Exact ROC AUC with ties counted half, per group: distinct scores are ranked once
     (distributed), the negatives below each score come from a running sum.  With
     ``weight`` each row counts that many times (a resampled household)."""
-    counts = _score_counts(scores, prob, label, groups, weight)
+    # distinct scores per group, read several times by the ranking: materialised once
+    counts = fan_out(_score_counts(scores, prob, label, groups, weight))
     ranked = with_positions(counts, order=[("_s", True)], groups=list(groups), sums=["_neg"], rows_per_range=rows_per_range)
     below = F.col("cum__neg") - F.col("_neg")
     agg = ranked.groupBy(*groups).agg(
