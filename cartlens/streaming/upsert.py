@@ -12,6 +12,7 @@ rows again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,11 +54,15 @@ def merge_batch(table_path: str, n_buckets: int = N_BUCKETS):
         if not buckets:
             return
         try:
-            old = spark.read.parquet(table_path).filter(F.col("bucket").isin(*buckets))
-            kept = old.join(upd.select("household_id"), "household_id", "left_anti")
-            merged = kept.select(*STATE_COLUMNS, "bucket").unionByName(upd)
-        except Exception:
+            old = spark.read.parquet(table_path)
+        except AnalysisException:
+            # first batch: the table does not exist yet
+            old = None
+        if old is None:
             merged = upd
+        else:
+            kept = old.filter(F.col("bucket").isin(*buckets)).join(upd.select("household_id"), "household_id", "left_anti")
+            merged = kept.select(*STATE_COLUMNS, "bucket").unionByName(upd)
         # the rows are materialised before the buckets they came from are overwritten
         merged = merged.checkpoint(eager=True)
         (
