@@ -9,6 +9,7 @@ the model table) are materialised once per query where several steps read them.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -39,90 +40,145 @@ PARAMS = DEFAULT_PARAMS
 # ---------------------------------------------------------------- shared inputs
 
 
+class _Run:
+    """The shared inputs of one query call, each built at most once per call.
+
+    A query that needs, say, both revenue at risk and the survey segments builds the
+    household table and its deciles once and reads them from the checkpoint for both.
+    Line scans are not kept: each consumer re-reads only the columns it needs, with the
+    validity filters pushed into the scan.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.tables = PanelTables(spark, tables_dir)
+
+    def lines(self) -> DataFrame:
+        return P.canonical_lines(P.valid_lines(self.tables.purchases()))
+
+    @cached_property
+    def value(self) -> DataFrame:
+        return fan_out(H.household_value(self.lines(), PARAMS))
+
+    @cached_property
+    def deciles(self) -> DataFrame:
+        return fan_out(H.household_deciles(self.value, PARAMS))
+
+    @cached_property
+    def demographics(self) -> DataFrame:
+        attrs = SV.survey_attributes(self.tables.respondents())
+        return fan_out(SG.household_demographics(self.deciles, attrs))
+
+    @cached_property
+    def segmented(self) -> DataFrame:
+        return fan_out(SG.with_segment_columns(self.demographics))
+
+    def overindex(self) -> DataFrame:
+        return SG.overindex_points(SG.segment_members(self.segmented, PARAMS), self.segmented, PARAMS)
+
+    def features(self) -> DataFrame:
+        return FT.household_features(self.lines(), self.value, PARAMS)
+
+    def derived(self) -> DataFrame:
+        lines = self.lines()
+        feats = FT.household_features(lines, self.value, PARAMS)
+        slopes = FT.aov_slope(FT.monthly_line_value(lines, PARAMS), self.value)
+        return FT.derived_features(feats, slopes, PARAMS)
+
+    def outcome(self) -> DataFrame:
+        return FT.dropoff_outcome(P.classify(self.tables.purchases()), self.value, PARAMS)
+
+    @cached_property
+    def modeling(self) -> DataFrame:
+        return fan_out(FT.modeling_table(self.derived(), self.outcome()))
+
+    @cached_property
+    def scaled(self) -> DataFrame:
+        # the caps, means and stds are kept as a table so new households can be scored alike
+        table = stored(MD.scaling_table(self.modeling), scratch_path(self.spark, "scaling_table"))
+        scaling = [r.asDict() for r in table.collect()]  # one row per model feature
+        scaled = fan_out(MD.apply_scaling(self.modeling, scaling))
+        MD.assert_bounded(scaled)
+        return scaled
+
+    @cached_property
+    def beta(self):
+        return MD.fit_logistic(self.scaled, inverse_regularisation=PARAMS.inverse_regularisation)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return fan_out(MD.score(self.scaled, self.beta))
+
+    @cached_property
+    def rar(self) -> DataFrame:
+        # the model table carries the trailing-year value the expected quarter is taken from
+        return fan_out(RK.revenue_at_risk(self.scores, self.modeling, self.deciles))
+
+    @cached_property
+    def risk_members(self) -> DataFrame:
+        return fan_out(RK.risk_members(self.rar, self.segmented, PARAMS))
+
+    @cached_property
+    def segment_risk(self) -> DataFrame:
+        return RK.segment_risk(self.risk_members, self.rar, PARAMS)
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.canonical_lines(P.valid_lines(PanelTables(spark, tables_dir).purchases()))
+    return _Run(spark, tables_dir).lines()
 
 
 def _household_value(spark, tables_dir) -> DataFrame:
-    return fan_out(H.household_value(_lines(spark, tables_dir), PARAMS))
+    return _Run(spark, tables_dir).value
 
 
 def _deciles(spark, tables_dir) -> DataFrame:
-    return fan_out(H.household_deciles(_household_value(spark, tables_dir), PARAMS))
+    return _Run(spark, tables_dir).deciles
 
 
 def _demographics(spark, tables_dir) -> DataFrame:
-    attrs = SV.survey_attributes(PanelTables(spark, tables_dir).respondents())
-    return fan_out(SG.household_demographics(_deciles(spark, tables_dir), attrs))
+    return _Run(spark, tables_dir).demographics
 
 
 def _segmented(spark, tables_dir) -> DataFrame:
-    return fan_out(SG.with_segment_columns(_demographics(spark, tables_dir)))
+    return _Run(spark, tables_dir).segmented
 
 
 def _overindex(spark, tables_dir) -> DataFrame:
-    seg = _segmented(spark, tables_dir)
-    return SG.overindex_points(SG.segment_members(seg, PARAMS), seg, PARAMS)
+    return _Run(spark, tables_dir).overindex()
 
 
-def _features(spark, tables_dir, value=None) -> DataFrame:
-    value = value if value is not None else _household_value(spark, tables_dir)
-    return FT.household_features(_lines(spark, tables_dir), value, PARAMS)
+def _features(spark, tables_dir) -> DataFrame:
+    return _Run(spark, tables_dir).features()
 
 
-def _derived(spark, tables_dir, value=None) -> DataFrame:
-    value = value if value is not None else _household_value(spark, tables_dir)
-    lines = _lines(spark, tables_dir)
-    feats = FT.household_features(lines, value, PARAMS)
-    slopes = FT.aov_slope(FT.monthly_line_value(lines, PARAMS), value)
-    return FT.derived_features(feats, slopes, PARAMS)
+def _derived(spark, tables_dir) -> DataFrame:
+    return _Run(spark, tables_dir).derived()
 
 
-def _outcome(spark, tables_dir, value=None) -> DataFrame:
-    value = value if value is not None else _household_value(spark, tables_dir)
-    classified = P.classify(PanelTables(spark, tables_dir).purchases())
-    return FT.dropoff_outcome(classified, value, PARAMS)
+def _outcome(spark, tables_dir) -> DataFrame:
+    return _Run(spark, tables_dir).outcome()
 
 
 def _modeling(spark, tables_dir) -> DataFrame:
-    value = _household_value(spark, tables_dir)
-    return fan_out(FT.modeling_table(_derived(spark, tables_dir, value), _outcome(spark, tables_dir, value)))
+    return _Run(spark, tables_dir).modeling
 
 
 def _scaled(spark, tables_dir) -> DataFrame:
-    model = _modeling(spark, tables_dir)
-    # the caps, means and stds are kept as a table so new households can be scored alike
-    table = stored(MD.scaling_table(model), scratch_path(spark, "scaling_table"))
-    scaling = [r.asDict() for r in table.collect()]
-    scaled = fan_out(MD.apply_scaling(model, scaling))
-    MD.assert_bounded(scaled)
-    return scaled
+    return _Run(spark, tables_dir).scaled
 
 
 def _fitted(spark, tables_dir):
-    scaled = _scaled(spark, tables_dir)
-    return scaled, MD.fit_logistic(scaled, inverse_regularisation=PARAMS.inverse_regularisation)
+    run = _Run(spark, tables_dir)
+    return run.scaled, run.beta
 
 
 def _scores(spark, tables_dir) -> DataFrame:
-    scaled, beta = _fitted(spark, tables_dir)
-    return fan_out(MD.score(scaled, beta))
+    return _Run(spark, tables_dir).scores
 
 
 def _rar(spark, tables_dir) -> DataFrame:
-    deciles = _deciles(spark, tables_dir)
-    scaled = _scaled_from(spark, tables_dir, deciles)
-    beta = MD.fit_logistic(scaled, inverse_regularisation=PARAMS.inverse_regularisation)
-    feats = FT.household_features(_lines(spark, tables_dir), deciles, PARAMS)
-    return fan_out(RK.revenue_at_risk(MD.score(scaled, beta), feats, deciles))
-
-
-def _scaled_from(spark, tables_dir, value) -> DataFrame:
-    model = fan_out(FT.modeling_table(_derived(spark, tables_dir, value), _outcome(spark, tables_dir, value)))
-    scaling = [r.asDict() for r in MD.scaling_table(model).collect()]
-    scaled = fan_out(MD.apply_scaling(model, scaling))
-    MD.assert_bounded(scaled)
-    return scaled
+    return _Run(spark, tables_dir).rar
 
 
 def _extract(spark, df: DataFrame, name: str) -> DataFrame:
@@ -334,9 +390,9 @@ def feature_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proof that features end before the cutoff and the outcome stays in its window."""
-    value = _household_value(spark, tables_dir)
-    classified = P.classify(PanelTables(spark, tables_dir).purchases())
-    return FT.leak_check(_features(spark, tables_dir, value), FT.outcome_rows(classified, PARAMS), value, PARAMS)
+    run = _Run(spark, tables_dir)
+    classified = P.classify(run.tables.purchases())
+    return FT.leak_check(run.features(), FT.outcome_rows(classified, PARAMS), run.value, PARAMS)
 
 
 # ---------------------------------------------------------------- layer 2: model
@@ -399,14 +455,14 @@ def decile_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk share over value share per decile and for the mid band."""
-    contribution = H.decile_contribution(_deciles(spark, tables_dir))
-    return RK.risk_amplification(contribution, RK.decile_risk(_rar(spark, tables_dir)), PARAMS)
+    run = _Run(spark, tables_dir)
+    contribution = H.decile_contribution(run.deciles)
+    return RK.risk_amplification(contribution, RK.decile_risk(run.rar), PARAMS)
 
 
 def _segment_risk(spark, tables_dir):
-    rar = _rar(spark, tables_dir)
-    members = fan_out(RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS))
-    return rar, members, RK.segment_risk(members, rar, PARAMS)
+    run = _Run(spark, tables_dir)
+    return run.rar, run.risk_members, run.segment_risk
 
 
 def segment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,8 +477,9 @@ def top_risk_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of dollars at risk versus expected and actual quarter value."""
-    rar = _rar(spark, tables_dir)
-    actual = RK.actual_quarter_value(_lines(spark, tables_dir), rar, PARAMS)
+    run = _Run(spark, tables_dir)
+    actual = RK.actual_quarter_value(run.lines(), run.rar, PARAMS)
+    rar = run.rar
     return RK.risk_profile(rar, actual)
 
 
@@ -462,14 +519,15 @@ def _buyers(spark, tables_dir) -> DataFrame:
     return fan_out(CT.category_buyers(_cat_lines(spark, tables_dir)))
 
 
-def _gateway_cells(spark, tables_dir, value=None) -> DataFrame:
-    value = value if value is not None else _household_value(spark, tables_dir)
-    return fan_out(CT.gateway_cells(_buyers(spark, tables_dir), value, PARAMS))
+def _gateway_cells(spark, tables_dir, buyers=None) -> DataFrame:
+    buyers = buyers if buyers is not None else _buyers(spark, tables_dir)
+    return fan_out(CT.gateway_cells(buyers, _household_value(spark, tables_dir), PARAMS))
 
 
-def _crosswalk(spark, tables_dir) -> DataFrame:
+def _crosswalk(spark, tables_dir, buyers=None) -> DataFrame:
+    buyers = buyers if buyers is not None else _buyers(spark, tables_dir)
     rar = _rar(spark, tables_dir)
-    return CT.layer_crosswalk(_buyers(spark, tables_dir), rar, rar.count(), PARAMS)
+    return CT.layer_crosswalk(buyers, rar, rar.count(), PARAMS)
 
 
 def category_map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,9 +604,10 @@ def adoption_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per analysed category (stored table)."""
     sg = _scale_growth(spark, tables_dir)
-    gw = fan_out(CT.cohort_gateway(_gateway_cells(spark, tables_dir)))
+    buyers = _buyers(spark, tables_dir)
+    gw = fan_out(CT.cohort_gateway(_gateway_cells(spark, tables_dir, buyers)))
     master = CT.category_master(
-        sg, _crosswalk(spark, tables_dir), gw, CT.quadrant(sg, PARAMS), CT.adoption_tiers(gw, PARAMS)
+        sg, _crosswalk(spark, tables_dir, buyers), gw, CT.quadrant(sg, PARAMS), CT.adoption_tiers(gw, PARAMS)
     )
     return stored(master, scratch_path(spark, "category_master"))
 
@@ -689,8 +748,8 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category, decile and household totals, and risk totals, agree within a dollar."""
-    deciles = _deciles(spark, tables_dir)
-    rar = _rar(spark, tables_dir)
+    run = _Run(spark, tables_dir)
+    deciles, rar = run.deciles, run.rar
     return AU.reconcile_totals(
         _rollup(spark, tables_dir), H.decile_contribution(deciles), deciles, RK.decile_risk(rar), rar
     )
@@ -698,8 +757,8 @@ def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Algebraic identities of the layer outputs hold to 1e-6."""
-    deciles = _deciles(spark, tables_dir)
-    model = _modeling(spark, tables_dir)
+    run = _Run(spark, tables_dir)
+    deciles, model = run.deciles, run.modeling
     return AU.identity_checks(
         C.driver_split(deciles, PARAMS),
         H.decile_contribution(deciles),
@@ -710,16 +769,16 @@ def identity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expectation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline panel metrics against configured plausibility bands."""
-    raw = PanelTables(spark, tables_dir).purchases()
-    deciles = _deciles(spark, tables_dir)
-    scores = _scores(spark, tables_dir)
+    run = _Run(spark, tables_dir)
+    raw = run.tables.purchases()
+    deciles, scores = run.deciles, run.scores
     driver = {r["metric"]: r for r in C.driver_split(deciles, PARAMS).collect()}
     contribution = {r["decile"]: r for r in H.decile_contribution(deciles).collect()}
     n_raw = raw.count()
     metrics = {
         "gini": C.gini(deciles).first()["gini"],
         "top_decile_share": contribution.get(PARAMS.top_group, {"pct_of_total_gmv": None})["pct_of_total_gmv"],
-        "dropoff_prevalence": FT.label_prevalence(_modeling(spark, tables_dir)).first()["prevalence"],
+        "dropoff_prevalence": FT.label_prevalence(run.modeling).first()["prevalence"],
         "auc": MD.auc_score(scores).first()["auc"],
         "brier_skill_gain": MD.brier_score(scores).first()["skill_gain"],
         "frequency_log_share": driver["line_items_per_user"]["log_share"],
@@ -756,13 +815,13 @@ def dashboard_extracts_build(spark: SparkSession, tables_dir: str, out_dir: str
     """Store the layer tables the dashboard reads, then write the six extracts, each as one
     CSV file with header, from the stored tables only.  Returns rows written per extract."""
     out = (out_dir or scratch_path(spark, "dashboard")).rstrip("/")
-    value = _household_value(spark, tables_dir)
-    rar = _rar(spark, tables_dir)
+    run = _Run(spark, tables_dir)
+    value = run.value
     layer = {
-        "household_deciles": H.household_deciles(value, PARAMS),
-        "overindex_points": _overindex(spark, tables_dir),
-        "revenue_at_risk": rar,
-        "segment_risk": RK.segment_risk(RK.risk_members(rar, _segmented(spark, tables_dir), PARAMS), rar, PARAMS),
+        "household_deciles": run.deciles,
+        "overindex_points": run.overindex(),
+        "revenue_at_risk": run.rar,
+        "segment_risk": run.segment_risk,
         "category_scale_growth": _scale_growth(spark, tables_dir),
         "lorenz_points": C.lorenz_points(value),
     }

@@ -1,14 +1,15 @@
 """Drop-off propensity model: scaling, L2 logistic fit, scores and score metrics.
 
-The fit is Newton's method on the penalised log loss.  Each iteration is one Spark
-aggregate over the model table (gradient and the upper triangle of the Hessian, a few
-dozen sums evaluated JVM-side); only the 9x9 system is solved on the driver.  Scores are
+The fit is Newton's method on the penalised log loss.  Each iteration is one pass over
+the model table in which every partition reduces its rows to a gradient and a Hessian;
+only those per-partition sums and the 9x9 system reach the driver.  Scores are
 a closed-form column from literal coefficients, keyed by household, never by position.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +68,6 @@ def assert_bounded(scaled: DataFrame, features=MODEL_FEATURES, limit: float = 6.
 # ---------------------------------------------------------------- fit
 
 
-def _design(features) -> list:
-    return [F.lit(1.0)] + [F.col(f"z_{f}") for f in features]
-
-
 def linear_predictor(beta, features) -> F.Column:
     expr = F.lit(float(beta[0]))
     for b, f in zip(beta[1:], features):
@@ -82,6 +79,45 @@ def sigmoid(s: F.Column) -> F.Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-s))
 
 
+def _newton_sums(scaled: DataFrame, beta: np.ndarray, features, label: str, weight: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of the weighted log loss at ``beta``, summed over all rows.
+
+    Every partition reduces its rows to one gradient vector and one Hessian matrix with
+    numpy (Arrow batches in, one small row out), so only (partitions x k(k+3)/2) numbers
+    reach the driver.  The coefficients travel in the function's closure, not as literals
+    in the plan: the plan, and so its generated code, is the same at every step."""
+    k = len(features) + 1
+    zcols = [f"z_{f}" for f in features]
+    b = np.asarray(beta, dtype=float).copy()
+
+    def partial(batches):
+        g = np.zeros(k)
+        h = np.zeros((k, k))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in zcols])
+            y = pdf["_y"].to_numpy(dtype=float)
+            w = pdf["_w"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ b)))
+            g += x.T @ ((p - y) * w)
+            h += (x * (p * (1.0 - p) * w)[:, None]).T @ x
+        if seen:
+            yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    frame = scaled.select(*zcols, F.col(label).cast("double").alias("_y"), w.alias("_w"))
+    rows = frame.mapInPandas(partial, "g array<double>, h array<double>").collect()
+    g = np.zeros(k)
+    h = np.zeros((k, k))
+    for r in rows:
+        g += np.asarray(r["g"], dtype=float)
+        h += np.asarray(r["h"], dtype=float).reshape(k, k)
+    return g, h
+
+
 def fit_logistic(
     scaled: DataFrame,
     features=MODEL_FEATURES,
@@ -97,23 +133,10 @@ def fit_logistic(
     lam = np.full(k, 1.0 / inverse_regularisation)
     lam[0] = 0.0
     beta = np.zeros(k)
-    xs = _design(features)
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    y = F.col(label).cast("double")
     for _ in range(max_iter):
-        p = sigmoid(linear_predictor(beta, features))
-        frame = scaled.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)], p.alias("_p"), y.alias("_y"), w.alias("_w"))
-        r = (F.col("_p") - F.col("_y")) * F.col("_w")
-        c = F.col("_p") * (F.lit(1.0) - F.col("_p")) * F.col("_w")
-        aggs = [F.sum(r * F.col(f"_x{i}")).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(c * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-        row = frame.agg(*aggs).collect()[0]
-        g = np.array([row[f"g{i}"] or 0.0 for i in range(k)]) + lam * beta
-        h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"] or 0.0
-        h += np.diag(lam)
+        g, h = _newton_sums(scaled, beta, features, label, weight)
+        g = g + lam * beta
+        h = h + np.diag(lam)
         step = np.linalg.solve(h + 1e-12 * np.eye(k), g)
         beta = beta - step
         if np.max(np.abs(step)) < tol:
