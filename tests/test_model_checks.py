@@ -60,3 +60,31 @@ def test_weighted_auc_equals_auc_on_copies(spark):
     neg = [(s) for _, s, y, w in rows for _ in range(w) if y == 0]
     ref = np.mean([1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg])
     assert abs(got - ref) < 1e-12
+
+
+def _numpy_fit(x, y, w, lam_slopes=1.0, iters=50):
+    k = x.shape[1]
+    lam = np.full(k, lam_slopes)
+    lam[0] = 0.0
+    b = np.zeros(k)
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-(x @ b)))
+        g = x.T @ ((p - y) * w) + lam * b
+        h = (x * (p * (1 - p) * w)[:, None]).T @ x + np.diag(lam)
+        b = b - np.linalg.solve(h, g)
+    return b
+
+
+def test_fit_matches_direct_newton_with_empty_partitions_and_zero_weights(spark):
+    _, pdf = _table(spark, n=40, seed=11)
+    # made-up weights: one row weighted out entirely, one counted three times
+    w = np.ones(len(pdf))
+    w[0] = 0.0
+    w[1] = 3.0
+    pdf = pdf.assign(_w=w)
+    # more partitions than rows leaves some partitions empty
+    df = spark.createDataFrame(pdf).repartition(64)
+    got = MD.fit_logistic(df, features=FEATS, weight="_w")
+    x = np.column_stack([np.ones(len(pdf)), pdf[["z_a", "z_b", "z_c"]].to_numpy()])
+    ref = _numpy_fit(x, pdf.is_dropoff_q3.to_numpy(dtype=float), w)
+    np.testing.assert_allclose(got, ref, atol=1e-9)
