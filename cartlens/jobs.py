@@ -591,6 +591,11 @@ def cohort_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CT.cohort_gateway(_gateway_cells(spark, tables_dir))
 
 
+def gateway_by_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category penetration of each joining-year cohort against established households."""
+    return CT.gateway_by_join_year(_buyers(spark, tables_dir), _household_value(spark, tables_dir), PARAMS)
+
+
 def gateway_lift_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household-resampled 95% interval of each category's gateway lift."""
     return CT.gateway_lift_ci(_gateway_cells(spark, tables_dir), PARAMS)

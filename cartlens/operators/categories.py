@@ -312,6 +312,61 @@ def cohort_gateway(cells: DataFrame) -> DataFrame:
     )
 
 
+def gateway_by_join_year(buyers: DataFrame, value: DataFrame, params: PanelParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per category and joining year: penetration among the households whose first
+    purchase fell in that calendar year, against the fixed baseline of established
+    households (first purchase before the new-cohort date), and their ratio.
+
+    Shows whether the categories that recruit households shift from one joining year to
+    the next.  Buyers are reduced to per-category counts by joining year in one grouped
+    aggregate (a column per year of the panel), so a category without buyers in a year
+    still gets its zero; cohort sizes are one global aggregate."""
+    years = params.years
+    flags = value.select(
+        "household_id",
+        F.year("first_purchase_date").alias("join_year"),
+        (F.col("first_purchase_date") >= F.lit(params.new_cohort_date)).alias("is_new"),
+    )
+    sizes = flags.agg(
+        *[F.count_if(F.col("join_year") == F.lit(y)).alias(f"n_{y}") for y in years],
+        F.count_if(~F.col("is_new")).alias("n_est"),
+    ).first()
+    per = (
+        buyers.select("super_category", "household_id")
+        .join(flags, "household_id", "inner")
+        .groupBy("super_category")
+        .agg(
+            *[F.count_if(F.col("join_year") == F.lit(y)).alias(f"b_{y}") for y in years],
+            F.count_if(~F.col("is_new")).alias("est_buyers"),
+        )
+    )
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(y).cast("int").alias("join_year"),
+                    F.lit(int(sizes[f"n_{y}"] or 0)).cast("long").alias("n"),
+                    F.col(f"b_{y}").cast("long").alias("b"),
+                )
+                for y in years
+            ]
+        )
+    ).alias("c")
+    long = per.select("super_category", "est_buyers", cells)
+    n_est = F.lit(int(sizes["n_est"] or 0)).cast("long")
+    pen = safe_div(F.col("c.b"), F.col("c.n"))
+    est_pen = safe_div(F.col("est_buyers"), n_est)
+    return long.select(
+        "super_category",
+        F.col("c.join_year").alias("join_year"),
+        F.col("c.n").alias("cohort_households"),
+        F.col("c.b").alias("cohort_buyers"),
+        pen.alias("cohort_penetration"),
+        est_pen.alias("established_penetration"),
+        F.try_divide(pen, est_pen).alias("gateway_lift"),
+    )
+
+
 def adoption_tiers(gateway: DataFrame, params: PanelParams = DEFAULT_PARAMS, tier_size: int = 4) -> DataFrame:
     """Rank analysed categories by gateway lift (ties by name) and cut fixed-size tiers."""
     g = gateway.filter(
@@ -541,6 +596,36 @@ select super_category, nb::bigint as new_cohort_buyers, eb::bigint as establishe
 from per, sizes
 """
 
+GATEWAY_BY_JOIN_YEAR_SQL = CATEGORY_LINES_SQL + """
+, hv as (
+  select household_id, year(min(order_date)) as join_year, min(order_date) >= date '2020-01-01' as is_new
+  from capped_lines group by household_id
+)
+, years as (select unnest(range(2018, 2023)) as join_year)
+, sizes as (
+  select y.join_year, (select count(*) from hv where hv.join_year = y.join_year) as n,
+    (select count(*) from hv where not is_new) as n_est
+  from years y
+)
+, buyers as (select distinct super_category, household_id from cat_lines)
+, cats as (select distinct super_category from buyers join hv using (household_id))
+, est as (
+  select super_category, count(*) filter (where not is_new) as eb
+  from buyers join hv using (household_id) group by super_category
+)
+, per as (
+  select c.super_category, s.join_year, s.n, s.n_est, e.eb,
+    (select count(*) from buyers b join hv using (household_id)
+      where b.super_category = c.super_category and hv.join_year = s.join_year) as nb
+  from cats c cross join sizes s join est e on e.super_category = c.super_category
+)
+select super_category, join_year::int as join_year, n::bigint as cohort_households, nb::bigint as cohort_buyers,
+  case when n > 0 then nb / n end as cohort_penetration,
+  case when n_est > 0 then eb / n_est end as established_penetration,
+  case when n > 0 and n_est > 0 and eb > 0 then (nb / n) / (eb / n_est) end as gateway_lift
+from per
+"""
+
 ADOPTION_TIERS_SQL = """
 with g as ({g}), r as (
   select super_category, gateway_lift,
