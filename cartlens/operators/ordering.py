@@ -129,9 +129,10 @@ def with_positions(
     rng = _range_expr(key, splits) if splits else F.lit(0)
     ranged = df.withColumn("_range", rng.cast("int"))
 
-    # per (range, group) counts and sums -> offsets of each range within its group
+    # per (range, group) counts and sums -> offsets of each range within its group; with
+    # one range every offset is 0 and the totals job is skipped
     agg_cols = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s_{c}") for c in sums]
-    totals = ranged.groupBy("_range", *groups).agg(*agg_cols).collect()
+    totals = ranged.groupBy("_range", *groups).agg(*agg_cols).collect() if splits else []
     if groups:
         totals.sort(key=lambda r: (tuple(r[g] for g in groups), r["_range"]))
     else:
