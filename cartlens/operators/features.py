@@ -102,24 +102,33 @@ def aov_slope(monthly: DataFrame, value: DataFrame, lo_q: float = 0.05, hi_q: fl
     """Least-squares slope of monthly average line value after trimming months outside the
     household's [5th, 95th] percentile band; 0 when fewer than three months remain.
 
-    Groups are one household's months (tens of rows), so the exact ``percentile``
-    aggregate and a per-household window are bounded."""
-    band = monthly.groupBy("household_id").agg(
-        F.count(F.lit(1)).alias("n_months"),
-        F.percentile("monthly_aov", F.lit(lo_q)).alias("_lo"),
-        F.percentile("monthly_aov", F.lit(hi_q)).alias("_hi"),
-    )
-    kept = (
-        monthly.join(band, on="household_id", how="inner")
-        .filter((F.col("n_months") >= min_points) & F.col("monthly_aov").between(F.col("_lo"), F.col("_hi")))
-        .withColumn("_x", F.row_number().over(Window.partitionBy("household_id").orderBy("month")) - F.lit(1))
+    One pass over the monthly table, all of it partitioned by household: the band is a
+    window aggregate over the household's months, a kept month's x is the number of kept
+    months before it, and one grouped aggregate gives the month count and the slope.
+    Groups are one household's months (tens of rows, even for the busiest household), so
+    the exact ``percentile`` and the per-household windows are bounded."""
+    w = Window.partitionBy("household_id")
+    w_run = w.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    banded = monthly.select(
+        "household_id",
+        "month",
+        "monthly_aov",
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.percentile("monthly_aov", F.lit(lo_q)).over(w).alias("_lo"),
+        F.percentile("monthly_aov", F.lit(hi_q)).over(w).alias("_hi"),
     )
-    fit = kept.groupBy("household_id").agg(
-        F.count(F.lit(1)).alias("_k"), F.regr_slope(F.col("monthly_aov"), F.col("_x").cast("double")).alias("_b")
+    kept = (F.col("_n") >= min_points) & F.col("monthly_aov").between(F.col("_lo"), F.col("_hi"))
+    flagged = banded.withColumn("_kept", kept).withColumn(
+        "_x", F.sum(F.col("_kept").cast("long")).over(w_run) - F.lit(1)
     )
-    out = value.select("household_id").join(band.select("household_id", "n_months"), "household_id", "left").join(
-        fit, "household_id", "left"
+    fit = flagged.groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.count_if(F.col("_kept")).alias("_k"),
+        F.regr_slope(
+            F.when(F.col("_kept"), F.col("monthly_aov")), F.when(F.col("_kept"), F.col("_x").cast("double"))
+        ).alias("_b"),
     )
+    out = value.select("household_id").join(fit, "household_id", "left")
     n_months = F.coalesce(F.col("n_months"), F.lit(0)).cast("long")
     slope = F.when((n_months < min_points) | (F.coalesce(F.col("_k"), F.lit(0)) < min_points), F.lit(0.0)).otherwise(
         F.coalesce(F.col("_b"), F.lit(0.0))
