@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,8 +57,12 @@ def date_format_probe(raw: DataFrame, column: str = "order_date", forms: tuple[D
 def best_date_format(probe: DataFrame, min_rate: float = 0.95) -> DataFrame:
     """The first candidate (in list order) parsing at least ``min_rate``; no row if none."""
     ok = probe.filter(F.col("parse_rate") >= F.lit(min_rate))
-    first = ok.agg(F.min("_idx").alias("_idx"))
-    return ok.join(first, "_idx").select("format", "parse_rate", "min_date", "max_date")
+    # the probe has one row per candidate form, so a window over all of it is a window over
+    # a handful of rows; it keeps the raw table to a single read
+    first = F.min("_idx").over(Window.partitionBy(F.lit(0)))
+    return ok.withColumn("_first", first).filter(F.col("_idx") == F.col("_first")).select(
+        "format", "parse_rate", "min_date", "max_date"
+    )
 
 
 # ---------------------------------------------------------------- sample

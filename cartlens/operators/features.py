@@ -230,20 +230,27 @@ def feature_profile(derived: DataFrame, approx: bool = False, accuracy: int = 10
     group prefix); the approximate form is a single ``percentile_approx`` pass with a rank
     error of at most 1/accuracy."""
     long = stacked_features(derived)
-    basic = long.groupBy("feature").agg(
+    basic_aggs = [
         safe_div(F.count_if(F.col("value") == 0), F.count(F.lit(1))).alias("pct_zero"),
         safe_div(F.count_if(F.col("value") <= 0), F.count(F.lit(1))).alias("pct_le_zero"),
         F.max("value").alias("max_value"),
-    )
+    ]
     qs = [0.5, 0.95, 0.99]
     if approx:
-        pa = long.groupBy("feature").agg(F.percentile_approx("value", qs, accuracy).alias("_p"))
-        pct = pa.select("feature", *[F.col("_p")[i].alias(n) for i, n in enumerate(["median", "p95", "p99"])])
-    else:
-        ex = exact_percentiles(long, "value", qs, tiebreak="household_id", groups=["feature"])
-        pct = ex.groupBy("feature").agg(
-            *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in zip(qs, ["median", "p95", "p99"])]
+        # one aggregate, so the feature table is read once
+        pa = long.groupBy("feature").agg(*basic_aggs, F.percentile_approx("value", qs, accuracy).alias("_p"))
+        return pa.select(
+            "feature",
+            "pct_zero",
+            "pct_le_zero",
+            *[F.col("_p")[i].alias(n) for i, n in enumerate(["median", "p95", "p99"])],
+            "max_value",
         )
+    basic = long.groupBy("feature").agg(*basic_aggs)
+    ex = exact_percentiles(long, "value", qs, tiebreak="household_id", groups=["feature"])
+    pct = ex.groupBy("feature").agg(
+        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in zip(qs, ["median", "p95", "p99"])]
+    )
     return basic.join(pct, on="feature", how="inner").select(
         "feature", "pct_zero", "pct_le_zero", "median", "p95", "p99", "max_value"
     )

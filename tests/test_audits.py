@@ -37,3 +37,16 @@ def test_compare_tables_finds_mismatches(spark):
     got = {r["column_name"]: r for r in AU.compare_tables(left, right, ["k"]).collect()}
     assert got["n"]["n_mismatch"] == 1 and got["x"]["n_mismatch"] == 0
     assert got["n"]["n_only_left"] == 1 and got["n"]["n_only_right"] == 1 and not got["x"]["ok"]
+
+
+def test_best_form_is_the_first_that_reaches_the_rate(spark):
+    # every text is both a valid M/D/YYYY date and, read as M/D/YY, not a date at all;
+    # one odd row keeps the YYYY form just above the rate
+    texts = [f"{m}/{d}/2021" for m in range(1, 13) for d in (1, 15)] + ["x"]
+    df = spark.createDataFrame([(t,) for t in texts], "order_date string")
+    best = AU.best_date_format(AU.date_format_probe(df), min_rate=0.9).collect()
+    assert [r["format"] for r in best] == ["M/D/YYYY"]
+    assert best[0]["min_date"] == dt.date(2021, 1, 1) and best[0]["max_date"] == dt.date(2021, 12, 15)
+    # when two forms qualify, the earlier candidate wins
+    both = spark.createDataFrame([("1/2/21",)] * 5, "order_date string")
+    assert [r["format"] for r in AU.best_date_format(AU.date_format_probe(both), min_rate=0.0).collect()] == ["M/D/YY"]
