@@ -83,7 +83,7 @@ def _newton_sums(scaled: DataFrame, beta: np.ndarray, features, label: str, weig
     """Gradient and Hessian of the weighted log loss at ``beta``, summed over all rows.
 
     Every partition reduces its rows to one gradient vector and one Hessian matrix with
-    numpy (Arrow batches in, one small row out), so only (partitions x k(k+3)/2) numbers
+    numpy (Arrow batches in, one small row out), so only partitions x k(k+1) numbers
     reach the driver.  The coefficients travel in the function's closure, not as literals
     in the plan: the plan, and so its generated code, is the same at every step."""
     k = len(features) + 1
