@@ -89,15 +89,17 @@ def fit_logistic_variants(
         c = F.col("_p") * (F.lit(1.0) - F.col("_p")) * F.col("_w")
         aggs = [F.sum(r * F.col(f"_x{i}")).alias(f"g{i}") for i in range(k)]
         aggs += [F.sum(c * F.col(f"_x{i}") * F.col(f"_x{m}")).alias(f"h{i}_{m}") for i in range(k) for m in range(i, k)]
-        rows = fr.groupBy(group).agg(*aggs).collect()
+        # one row per variant, read through Arrow into arrays
+        sums = fr.groupBy(group).agg(*aggs).toPandas()
+        v = np.array([pos[x] for x in sums[group].tolist()], dtype=int)
         g = np.zeros((len(ids), k))
         h = np.zeros((len(ids), k, k))
-        for row in rows:
-            v = pos[row[group]]
-            g[v] = [row[f"g{i}"] or 0.0 for i in range(k)]
-            for i in range(k):
-                for m in range(i, k):
-                    h[v, i, m] = h[v, m, i] = row[f"h{i}_{m}"] or 0.0
+        g[v] = sums[[f"g{i}" for i in range(k)]].fillna(0.0).to_numpy(dtype=float)
+        for i in range(k):
+            for m in range(i, k):
+                col = sums[f"h{i}_{m}"].fillna(0.0).to_numpy(dtype=float)
+                h[v, i, m] = col
+                h[v, m, i] = col
         g += lam * beta
         h += np.diag(lam + 1e-12)[None, :, :]
         step = np.linalg.solve(h, g[:, :, None])[:, :, 0]
