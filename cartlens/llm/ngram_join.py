@@ -103,7 +103,8 @@ def _compare(params: JoinParams):
             if (nearer == lead).all():
                 break
             lead = nearer
-        return pd.DataFrame({"copy": block["copy"], "lead": block["copy"].to_numpy()[lead], "links": links})
+        names = block["copy"].to_numpy(object)
+        return pd.DataFrame({"copy": names, "lead": names[lead], "links": links}).astype({"copy": object, "lead": object})
 
     return compare
 

@@ -145,7 +145,8 @@ class ToxicityModel:
                     found = {f for word in set(shown_words(text)) for f in features(word, model)}
                     counts[2 * half + int(toxic)].update(found)
             for i, n in enumerate(counts):
-                yield pd.DataFrame({"feature": list(n), "kind": i, "n": list(n.values())})
+                found = pd.Series(list(n), dtype=object)
+                yield pd.DataFrame({"feature": found, "kind": i, "n": pd.Series(list(n.values()), dtype="int64")})
 
         kinds = [F.sum(F.when(F.col("kind") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(4)]
         counts = sample.mapInPandas(counted, "feature string, kind int, n long").groupBy("feature").agg(*kinds)
