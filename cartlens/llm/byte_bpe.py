@@ -14,6 +14,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 #: How the rank files of the byte-level vocabularies expect text to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and neighbouring tokens remembered by one Python worker (bounds its memory).
-CACHED_PIECES = 400_000
-CACHED_NEIGHBOURS = 1_000_000
+CACHED_PIECES = 250_000
+CACHED_NEIGHBOURS = 500_000
+CACHED_OPENINGS = 50_000
 #: Words share their first letters: the table of so many opening bytes is kept and extended.
 SHARED_OPENING = 6
 
@@ -43,18 +45,19 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ranks))
-        #: Every ending of a token, with the token's rank if the ending is itself a token.
-        self.endings: dict[bytes, int] = {}
-        for token in self.ranks:
-            for i in range(len(token)):
-                self.endings[token[i:]] = self.ranks.get(token[i:], -1)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        #: For two tokens, the left one's rank shifted by 20 bits: whether they may be neighbours.
+        self.neighbours: dict[int, bool] = {}
         self._openings: dict[bytes, PrefixTable] = {}
         self._packed = [rank.to_bytes(4, "little") for rank in range(len(self.tokens))]
         self._pieces: dict[bytes, bytes] = {}
         self._chunks: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
 
+    @cached_property
+    def endings(self) -> dict[bytes, int]:
+        """Every ending of a token, with the token's rank if the ending is itself a token."""
+        return {t[i:]: self.ranks.get(t[i:], -1) for t in self.ranks for i in range(len(t))}
+
     def merged(self, data: bytes) -> list[int]:
         """The definition of BPE: merge the leftmost pair of lowest rank until none is left."""
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -72,13 +75,13 @@ class Vocabulary:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether ``right`` may stand directly after ``left`` (-1: at the start)."""
-        found = self.neighbours.get((left, right))
+        found = self.neighbours.get(left << 20 | right)
         if found is None:
             if len(self.neighbours) >= CACHED_NEIGHBOURS:
                 self.neighbours.clear()
             pair = [right] if left < 0 else [left, right]
             found = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
-            self.neighbours[left, right] = found
+            self.neighbours[left << 20 | right] = found
         return found
 
     def piece_ids(self, piece: bytes) -> list[int]:
@@ -89,7 +92,7 @@ class Vocabulary:
         opening = piece[:SHARED_OPENING]
         table = self._openings.get(opening)
         if table is None:
-            if len(self._openings) >= CACHED_PIECES:
+            if len(self._openings) >= CACHED_OPENINGS:
                 self._openings.clear()
             table = self._openings[opening] = PrefixTable(self, opening)
         return table.extended(piece[SHARED_OPENING:]).ids()
@@ -181,7 +184,7 @@ class PrefixTable:
                 break
             if token >= 0:
                 left = last[start]
-                fits = follows.get((left, token))
+                fits = follows.get(left << 20 | token)
                 if fits or fits is None and self.vocabulary.follows(left, token):
                     return token
         raise ValueError("the vocabulary lacks single bytes")
