@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces and neighbouring tokens remembered by one Python worker (bounds its memory).
 CACHED_PIECES = 250_000
 CACHED_NEIGHBOURS = 500_000
-CACHED_OPENINGS = 50_000
+CACHED_OPENINGS = 100_000
 #: Words share their first letters: the table of so many opening bytes is kept and extended.
 SHARED_OPENING = 6
 
@@ -49,8 +49,7 @@ class Vocabulary:
         self.neighbours: dict[int, bool] = {}
         self._openings: dict[bytes, PrefixTable] = {}
         self._packed = [rank.to_bytes(4, "little") for rank in range(len(self.tokens))]
-        self._pieces: dict[bytes, bytes] = {}
-        self._chunks: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
 
     @cached_property
@@ -97,15 +96,17 @@ class Vocabulary:
             table = self._openings[opening] = PrefixTable(self, opening)
         return table.extended(piece[SHARED_OPENING:]).ids()
 
-    def _packed_piece(self, piece: str) -> bytes:
-        data = piece.encode("utf-8", "replace")
-        packed = self._pieces.get(data)
-        if packed is None:
-            packed = b"".join([self._packed[i] for i in self.piece_ids(data)])
-            if len(data) <= 64:
-                if len(self._pieces) >= CACHED_PIECES:
-                    self._pieces.clear()
-                self._pieces[data] = packed
+    def _packed_chunk(self, chunk: str) -> bytes:
+        """Packed ids of text between two lone spaces, remembered like each of its pieces."""
+        pieces, known = self._split(chunk), self._known
+        if len(pieces) == 1:
+            packed = b"".join([self._packed[i] for i in self.piece_ids(chunk.encode("utf-8", "replace"))])
+        else:
+            packed = b"".join([known.get(p) or self._packed_chunk(p) for p in pieces])
+        if len(chunk) <= 64:
+            if len(known) >= CACHED_PIECES:
+                known.clear()
+            known[chunk] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -116,20 +117,13 @@ class Vocabulary:
         """
         if not text:
             return b""
-        parts = _LONE_SPACE.split(text) if _WHITE_PAIR.search(text) else text.split(" ")
-        if "" in parts:
+        parts = text.split(" ")
+        if "" in parts or _WHITE_PAIR.search(text):
             parts = _LONE_SPACE.split(text)
-        known, out = self._chunks, []
+        known, out = self._known, []
         for i, part in enumerate(parts):
             chunk = " " + part if i else part
-            packed = known.get(chunk)
-            if packed is None:
-                packed = b"".join(map(self._packed_piece, self._split(chunk)))
-                if len(chunk) <= 64:
-                    if len(known) >= CACHED_PIECES:
-                        known.clear()
-                    known[chunk] = packed
-            out.append(packed)
+            out.append(known.get(chunk) or self._packed_chunk(chunk))
         return b"".join(out)
 
     def decode(self, packed: bytes) -> bytes:
@@ -142,14 +136,12 @@ class PrefixTable:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b"") -> None:
         self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
-        self._looked_up = vocabulary.endings, vocabulary.neighbours
         self.append(data)
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays as it is."""
-        start, self.data = len(self.data), self.data + data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_at(end))
+        self.data += data
+        self._grow(len(self.data))
 
     def extended(self, data: bytes) -> PrefixTable:
         """A table of this text followed by ``data``; this one stays as it is."""
@@ -168,7 +160,7 @@ class PrefixTable:
         self.data = self.data[:start] + new + self.data[stop:]
         self.last, agreed = old[: start + 1], 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_at(end))
+            self._grow(end)
             before = end - shift
             same = end > start + len(new) and old[before] == self.last[-1]
             agreed = agreed + 1 if same else 0
@@ -176,18 +168,22 @@ class PrefixTable:
                 self.last.extend(old[before + 1 :])
                 break
 
-    def _last_at(self, end: int) -> int:
-        data, last, endings, follows = self.data, self.last, *self._looked_up
-        for start in range(end - 1, -1, -1):
-            token = endings.get(data[start:end])
-            if token is None:  # no token ends in these bytes, so none ends in more of them
-                break
-            if token >= 0:
-                left = last[start]
-                fits = follows.get(left << 20 | token)
-                if fits or fits is None and self.vocabulary.follows(left, token):
-                    return token
-        raise ValueError("the vocabulary lacks single bytes")
+    def _grow(self, stop: int) -> None:
+        """Find the last tokens of the next prefixes, up to ``stop`` bytes."""
+        data, last, endings = self.data, self.last, self.vocabulary.endings
+        follows, ask = self.vocabulary.neighbours.get, self.vocabulary.follows
+        for end in range(len(last), stop + 1):
+            start = end
+            while True:
+                start -= 1
+                token = endings.get(data[start:end]) if start >= 0 else None
+                if token is None:  # no token ends in these bytes, so none ends in more of them
+                    raise ValueError("the vocabulary lacks single bytes")
+                if token >= 0:
+                    fits = follows(last[start] << 20 | token)
+                    if fits or fits is None and ask(last[start], token):
+                        last.append(token)
+                        break
 
     def ids(self) -> list[int]:
         """The encoding: from the end, one last token after another."""

@@ -71,13 +71,19 @@ def _cut_segments(length: int):
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The bytes of the wanted segments of each text."""
         for batch in batches:
-            for doc, doc_id, text, wanted in zip(*(batch[c] for c in ("doc", "doc_id", "text", "wanted")), strict=True):
+            cuts: list[bytes] = []
+            for text, start, starts in zip(batch["text"], batch["start"], batch["starts"], strict=True):
                 data = text.encode("utf-8", "replace")
-                part = pd.DataFrame.from_records(list(wanted), columns=["least", "start", "starts"])
-                ends = part["start"] + part["starts"] + length - 1
-                part["segment"] = [data[a:b] for a, b in zip(part["start"], ends, strict=True)]
-                part["doc"], part["doc_id"] = doc, pd.array([None if pd.isna(doc_id) else int(doc_id)] * len(part), "Int64")
-                yield part[["least", "segment", "doc_id", "doc", "start"]]
+                stops = np.asarray(start) + np.asarray(starts) + (length - 1)
+                cuts += [data[a:b] for a, b in zip(start.tolist(), stops.tolist(), strict=True)]
+            row = np.repeat(np.arange(len(batch)), batch["start"].map(len))
+            yield pd.DataFrame({
+                "least": np.concatenate([*batch["least"], np.zeros(0, np.int64)]),
+                "segment": pd.Series(cuts, dtype=object),
+                "doc_id": batch["doc_id"].astype("Int64").take(row).array,
+                "doc": batch["doc"].to_numpy()[row],
+                "start": np.concatenate([*batch["start"], np.zeros(0, np.int32)]),
+            })
 
     return cut_out
 
@@ -121,8 +127,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     read = _keyed(docs)
     table = read.select("doc", "text").mapInPandas(_segment_table(length), "least long, doc long, start int, starts int")
     several = table.groupBy("least").count().where("count > 1").select("least")
-    wanted = table.join(several, "least").groupBy("doc").agg(F.collect_set(F.struct("least", "start", "starts")).alias("wanted"))
-    found = read.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "doc_id", "text", "wanted")
+    wanted = table.join(several, "least").groupBy("doc").agg(*[F.collect_list(c).alias(c) for c in ["least", "start", "starts"]])
+    found = read.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "doc_id", "text", "least", "start", "starts")
     found = found.mapInPandas(_cut_segments(length), "least long, segment binary, doc_id long, doc long, start int")
     found = stored(found, scratch_path(docs.sparkSession, "segments")).withColumn("content", F.xxhash64("segment"))
 
@@ -160,24 +166,23 @@ def _shared_one_by_one(segments: DataFrame, length: int) -> DataFrame:
 def without_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (stretches removed) and ``kept``, the
     bytes left of its text.  Every byte of a string that `repeated_spans` names is removed."""
-    spans = repeated_spans(docs, length).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(docs, length).groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def cut_out(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut_out(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         out = []
-        for text, found in zip(texts, spans, strict=True):
+        for text, start, stop in zip(texts, starts, stops, strict=True):
             data = text.encode("utf-8", "replace")
-            if found is None:
+            if start is None:
                 out.append((0, 0, data))
                 continue
-            bounds = np.array([(x["start"], x["stop"]) for x in found])
             depth = np.zeros(len(data) + 1, np.int64)
-            np.add.at(depth, bounds[:, 0], 1)
-            np.add.at(depth, bounds[:, 1], -1)
+            np.add.at(depth, start, 1)
+            np.add.at(depth, stop, -1)
             gone = np.cumsum(depth)[:-1] > 0
             n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             out.append((int(gone.sum()), n_spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    cleaned = _keyed(docs).join(spans, "doc", "left").withColumn("out", cut_out("text", "spans"))
+    cleaned = _keyed(docs).join(spans, "doc", "left").withColumn("out", cut_out("text", "starts", "stops"))
     return cleaned.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "out.*")
