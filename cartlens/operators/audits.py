@@ -178,10 +178,13 @@ def identity_checks(driver: DataFrame, contribution: DataFrame, dormancy: DataFr
     spark = driver.sparkSession
     d = {r["metric"]: r for r in driver.collect()}  # three rows
     freq, basket, value = d["line_items_per_user"], d["dollars_per_line_item"], d["gmv_per_user"]
+    # a panel whose groups do not differ in value has no log shares to add up
+    shares = [freq["log_share"], basket["log_share"]]
+    share_error = 0.0 if shares == [None, None] else float("inf") if None in shares else abs(sum(shares) - 1.0)
     checks = [
         ("driver_product", abs(freq["top_decile_value"] * basket["top_decile_value"] - value["top_decile_value"])),
         ("driver_product_bottom", abs(freq["bottom50_value"] * basket["bottom50_value"] - value["bottom50_value"])),
-        ("driver_log_shares", abs(freq["log_share"] + basket["log_share"] - 1.0)),
+        ("driver_log_shares", share_error),
         ("decile_shares", abs((contribution.agg(F.sum("pct_of_total_gmv")).first()[0] or 0.0) - 1.0)),
         (
             "dormancy_parts",
@@ -255,7 +258,7 @@ def compare_tables(left: DataFrame, right: DataFrame, key: list[str], rtol: floa
         if types[c] in ("double", "float"):
             bad = ~(
                 (lc.isNull() & rc.isNull())
-                | (F.abs(lc - rc) <= F.lit(atol) + F.lit(rtol) * F.abs(rc))
+                | F.coalesce(F.abs(lc - rc) <= F.lit(atol) + F.lit(rtol) * F.abs(rc), F.lit(False))
             )
             aggs.append(F.max(F.when(both, F.abs(lc - rc))).alias(f"d_{c}"))
         else:

@@ -87,8 +87,8 @@ def rule_expression(rules: list[dict], label: Column, field: str) -> Column:
 
     ``exact`` compares the whole label, ``contains`` looks for the pattern anywhere; both
     are case-sensitive and untrimmed, and an empty pattern matches every label."""
-    expr = F.lit(None)
-    for r in reversed(rules):
+    expr = None
+    for r in rules:
         pat = r["pattern"] if r["pattern"] is not None else ""
         if r["match_kind"] == "exact":
             cond = label == F.lit(pat)
@@ -96,8 +96,9 @@ def rule_expression(rules: list[dict], label: Column, field: str) -> Column:
             cond = F.lit(True) if pat == "" else F.instr(label, F.lit(pat)) > 0
         else:
             raise ValueError(f"unknown match_kind {r['match_kind']!r} in rule {r['rule_id']}")
-        expr = F.when(cond, F.lit(r[field])).otherwise(expr)
-    return expr
+        # all branches stand side by side: nested ones exhaust the stack on long lists
+        expr = (F if expr is None else expr).when(cond, F.lit(r[field]))
+    return F.lit(None) if expr is None else expr
 
 
 def rule_map(raw_purchases: DataFrame, rules: list[dict], category_map: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from cartlens.functions.numeric import round_half_away, safe_div
 from cartlens.operators.materialize import fan_out
 from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, with_positions
 from cartlens.operators.household import (
-    DECILE_CONTRIBUTION_SQL,
     HOUSEHOLD_DECILES_SQL,
     HOUSEHOLD_VALUE_SQL,
 )
@@ -285,10 +284,13 @@ from (select distinct year from per) y left join g using (year)
 """
 
 DECILE_EXTRACT_SQL = """
-with dc as ({dc})
-select decile, user_count, round(100 * pct_of_total_gmv, 2) as gmv_pct,
-  round(100 * cumulative_pct, 2) as cumulative_gmv_pct from dc
-""".replace("{dc}", DECILE_CONTRIBUTION_SQL)
+with d as ({d})
+select top.decile, count(distinct household_id) filter (d.decile = top.decile) as user_count,
+  round(100 * sum(total_gmv) filter (d.decile = top.decile) / (select sum(total_gmv) from d), 2) as gmv_pct,
+  round(100 * sum(total_gmv) / (select sum(total_gmv) from d), 2) as cumulative_gmv_pct
+from d join (select distinct decile from d) top on d.decile <= top.decile
+group by top.decile
+""".replace("{d}", HOUSEHOLD_DECILES_SQL)
 
 DRIVER_SPLIT_SQL = """
 with d as ({d}), a as (

@@ -284,18 +284,19 @@ def leak_check(features: DataFrame, active_rows: DataFrame, value: DataFrame, pa
 _FEATURE_CTES = VALID_LINES_SQL + """
 , hv as (select household_id from capped_lines group by 1),
 pre as (select * from valid_lines where order_date < date '2022-07-01'),
-t as (
-  select household_id, sum(line_value) as g, count(*) as n, count(distinct category) as c
-  from pre where order_date >= date '2021-07-01' group by 1
-), l as (
-  select household_id, sum(line_value) as g from pre
-  where order_date >= date '2020-07-01' and order_date < date '2021-07-01' group by 1
-), lo as (select household_id, max(order_date) as d from pre group by 1),
 hf as (
-  select hv.household_id, coalesce(t.g, 0) as gmv_trailing_12m, coalesce(t.n, 0)::bigint as line_items_trailing_12m,
-    coalesce(t.g / t.n, 0) as aov_trailing_12m, coalesce(t.c, 0)::bigint as n_distinct_categories_trailing_12m,
-    coalesce(l.g, 0) as gmv_trailing_24m_lag12m, lo.d as last_order_date
-  from hv left join t using (household_id) left join l using (household_id) left join lo using (household_id)
+  select household_id,
+    coalesce(sum(line_value) filter (age = 0), 0) as gmv_trailing_12m,
+    count(*) filter (age = 0) as line_items_trailing_12m,
+    coalesce(avg(line_value) filter (age = 0), 0) as aov_trailing_12m,
+    count(distinct category) filter (age = 0) as n_distinct_categories_trailing_12m,
+    coalesce(sum(line_value) filter (age = 1), 0) as gmv_trailing_24m_lag12m,
+    max(order_date) as last_order_date
+  from hv left join (
+    -- whole years between a line and the last day before the cutoff
+    select *, date_sub('year', order_date, date '2022-06-30') as age from pre
+  ) using (household_id)
+  group by household_id
 ), m as (
   select household_id, date_trunc('month', order_date)::date as month, count(*)::bigint as n_lines,
     sum(line_value) as month_gmv, sum(line_value) / count(*) as monthly_aov

@@ -118,6 +118,12 @@ def _newton_sums(scaled: DataFrame, beta: np.ndarray, features, label: str, weig
     return g, h
 
 
+def require_converged(last_step: np.ndarray) -> None:
+    """Fail when the last allowed Newton step still moved a coefficient noticeably."""
+    if not np.max(np.abs(last_step)) < 1e-6:
+        raise RuntimeError(f"the fit did not converge; its last step was {np.max(np.abs(last_step)):.3g}")
+
+
 def fit_logistic(
     scaled: DataFrame,
     features=MODEL_FEATURES,
@@ -141,6 +147,8 @@ def fit_logistic(
         beta = beta - step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        require_converged(step)
     return beta
 
 

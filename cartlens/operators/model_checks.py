@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.hashing import uniform01
-from cartlens.operators.model import auc_by_group, sigmoid
+from cartlens.operators.model import auc_by_group, require_converged, sigmoid
 from cartlens.operators.ordering import with_positions
 from cartlens.operators.resampling import household_weight, replicate_ids
 from cartlens.params import MODEL_FEATURES
 
-MAX_VARIANTS = 20_000
-
 # expected direction of each feature's effect on drop-off ('?' = no prior)
 EXPECTED_SIGNS = {
     "gmv_trailing_12m": "−",
@@ -70,8 +68,6 @@ def fit_logistic_variants(
     saves Newton steps; the optimum does not depend on it."""
     spark = frame.sparkSession
     ids = np.array(sorted(r[0] for r in frame.select(group).distinct().collect()))
-    if len(ids) > MAX_VARIANTS:
-        raise ValueError(f"{len(ids)} variants; at most {MAX_VARIANTS} are fitted together")
     k = len(features) + 1
     lam = np.full(k, 1.0 / inverse_regularisation)
     lam[0] = 0.0
@@ -106,6 +102,8 @@ def fit_logistic_variants(
         beta = beta - step
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        require_converged(step)
     out = pd.DataFrame(beta, columns=["intercept", *features])
     out.insert(0, group, ids)
     return out
@@ -170,19 +168,17 @@ def masked_frame(scaled: DataFrame, variants: dict[str, list[str]], features=MOD
 
 
 def coefficient_intervals(beta_full, boot: pd.DataFrame, features=MODEL_FEATURES) -> pd.DataFrame:
-    rows = []
-    for i, f in enumerate(features, start=1):
-        lo, hi = np.percentile(boot[f].to_numpy(), [2.5, 97.5])
-        coef = float(beta_full[i])
-        actual = "+" if coef > 0 else ("−" if coef < 0 else "0")
-        expected = EXPECTED_SIGNS.get(f, "?")
-        rows.append(
-            (f, coef, float(lo), float(hi), actual, expected, expected == "?" or expected == actual, bool(lo <= 0 <= hi))
-        )
-    return pd.DataFrame(
-        rows,
-        columns=["feature", "coefficient", "ci_lower", "ci_upper", "actual_sign", "expected_sign", "sign_consistent", "ci_crosses_zero"],
-    )
+    """The fitted slopes with the middle 95% of their resampled values, and whether each has
+    the sign that is expected of it."""
+    names = list(features)
+    out = pd.DataFrame({"feature": names, "coefficient": np.asarray(beta_full, dtype=float)[1:]})
+    bounds = boot[names].quantile([0.025, 0.975]).to_numpy()
+    out["ci_lower"], out["ci_upper"] = bounds
+    out["actual_sign"] = np.array(["\u2212", "0", "+"])[np.sign(out["coefficient"]).astype(int) + 1]
+    out["expected_sign"] = [EXPECTED_SIGNS.get(name, "?") for name in names]
+    out["sign_consistent"] = out["expected_sign"].isin(["?"]) | (out["expected_sign"] == out["actual_sign"])
+    out["ci_crosses_zero"] = (bounds[0] <= 0) & (bounds[1] >= 0)
+    return out
 
 
 COEFFICIENT_INTERVALS_SCHEMA = (

@@ -31,8 +31,6 @@ CATEGORY_RULES_SCHEMA = T.StructType(
 
 # a lookup table above this many rows is joined with a shuffle instead of broadcast
 MAX_BROADCAST_ROWS = 2_000_000
-# a rule list above this many rules is refused: rules are compiled into one expression
-MAX_RULES = 5_000
 
 
 def read_category_map(spark: SparkSession, path: str) -> DataFrame:
@@ -61,9 +59,7 @@ def map_lookup(category_map: DataFrame) -> DataFrame:
 
 
 def ordered_rules(category_rules: DataFrame) -> list[dict]:
-    """Rules in the order they are tried: priority, then rule id.  Bounded in size."""
-    n = assert_unique_key(category_rules, "rule_id", "category_rules")
-    if n > MAX_RULES:
-        raise ValueError(f"category_rules has {n} rules; at most {MAX_RULES} are supported")
+    """Rules in the order they are tried: priority, then rule id."""
+    assert_unique_key(category_rules, "rule_id", "category_rules")
     rows = category_rules.orderBy("priority", "rule_id").collect()
     return [r.asDict() for r in rows]

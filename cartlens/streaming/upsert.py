@@ -4,15 +4,13 @@ The running aggregate of each household (exact value units, pre-cutoff units, li
 first and last date) lives in Structured Streaming's state store, checkpointed with the
 offsets, so a restart resumes from the last committed batch and never counts a line
 twice.  Each batch emits only the households it changed (update mode), already carrying
-their full totals; these rows replace the households' rows in a stored table partitioned
-by a hash bucket of household_id.  Only the buckets a batch touches are rewritten, and
-because the emitted rows are totals, re-running a batch after a failure writes the same
-rows again.
+their full totals.  A batch writes a new version of the table, in which these rows replace
+the households' earlier ones.  A version counts once its write has been committed, so a
+crash midway leaves the last one as it was, and the batch is simply written again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +21,6 @@ from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.purchases import _lines_from_classified, classify
 from cartlens.streaming.ingest import purchases_stream
 
-N_BUCKETS = 64
 STATE_COLUMNS = ["household_id", "_u", "_pre", "n_line_items", "first_purchase_date", "last_purchase_date"]
 
 
@@ -39,38 +36,26 @@ def running_household_value(raw_stream: DataFrame, params: PanelParams = DEFAULT
     )
 
 
-def _bucket(col: str = "household_id", n: int = N_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Batch ids whose version of the table was written completely, in order."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "version=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in done)
 
 
-def merge_batch(table_path: str, n_buckets: int = N_BUCKETS):
-    """foreachBatch function replacing the changed households' rows in ``table_path``."""
+def merge_batch(table_path: str):
+    """foreachBatch function writing the version of ``table_path`` that a batch leads to."""
 
     def merge(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        upd = updated.select(*STATE_COLUMNS).withColumn("bucket", _bucket(n=n_buckets))
-        upd = upd.checkpoint(eager=True)
-        buckets = [r[0] for r in upd.select("bucket").distinct().collect()]  # at most n_buckets
-        if not buckets:
-            return
-        try:
-            old = spark.read.parquet(table_path)
-        except AnalysisException:
-            # first batch: the table does not exist yet
-            old = None
-        if old is None:
-            merged = upd
-        else:
-            kept = old.filter(F.col("bucket").isin(*buckets)).join(upd.select("household_id"), "household_id", "left_anti")
-            merged = kept.select(*STATE_COLUMNS, "bucket").unionByName(upd)
-        # the rows are materialised before the buckets they came from are overwritten
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+        merged = updated.select(*STATE_COLUMNS)
+        earlier = [v for v in committed_versions(spark, table_path) if v < batch_id]
+        if earlier:
+            merged = merged.checkpoint(eager=True)  # read twice below
+            old = spark.read.parquet(f"{table_path}/version={earlier[-1]}")
+            merged = merged.unionByName(old.join(merged, "household_id", "left_anti"))
+        merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     return merge
 
@@ -101,8 +86,8 @@ def run_upsert_once(spark: SparkSession, source: str, table_path: str, checkpoin
 
 
 def read_household_value(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table in the columns of the batch household value."""
-    t = spark.read.parquet(table_path)
+    """The latest version of the stored table in the columns of the batch household value."""
+    t = spark.read.parquet(f"{table_path}/version={committed_versions(spark, table_path)[-1]}")
     return t.select(
         "household_id",
         from_units(F.col("_u")).alias("total_gmv"),

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from cartlens.operators import household as H
 from cartlens.sources import purchases as P
 from cartlens.streaming import ingest as SI
@@ -53,3 +55,30 @@ def test_upsert_matches_batch_household_value(spark):
     raw = spark.createDataFrame(ROWS, P.PURCHASES_SCHEMA)
     expected = H.household_value(P.canonical_lines(P.valid_lines(raw)))
     assert _multiset(SU.read_household_value(spark, f"{root}/hv")) == _multiset(expected)
+
+
+def test_upsert_survives_a_crash_while_writing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="cartlens-crash-")
+    _land(spark, f"{root}/landing", ROWS[:5], 0)
+    SU.run_upsert_once(spark, f"{root}/landing", f"{root}/hv", f"{root}/ck")
+    _land(spark, f"{root}/landing", ROWS[5:], 1)
+    merge_batch = SU.merge_batch
+
+    def failing(table_path):
+        def merge(updated, batch_id):
+            # files without the mark of a finished write, as a lost driver leaves them
+            updated.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+                f"{table_path}/version={batch_id}"
+            )
+            raise RuntimeError("lost while writing")
+
+        return merge
+
+    monkeypatch.setattr(SU, "merge_batch", failing)
+    with pytest.raises(Exception, match="lost while writing"):
+        SU.run_upsert_once(spark, f"{root}/landing", f"{root}/hv", f"{root}/ck")
+    monkeypatch.setattr(SU, "merge_batch", merge_batch)
+    SU.run_upsert_once(spark, f"{root}/landing", f"{root}/hv", f"{root}/ck")
+    raw = spark.createDataFrame(ROWS, P.PURCHASES_SCHEMA)
+    expected = H.household_value(P.canonical_lines(P.valid_lines(raw)))
+    assert _multiset(SU.read_household_value(spark, f"{root}/hv")) == _multiset(expected)
