@@ -162,7 +162,7 @@ def words_taken(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
     """Per document: doc_id, size, source_size, target and the words that the mix takes."""
     placed, taken = mix(docs, params)
     # With a size above 0, no two documents of a source begin at the same word.
-    row = ["pool", "before", "doc_id", "size"]
+    row = ["pool", "before", "size"]
     sums = taken.groupBy(*row).agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
     out = placed.join(sums, row, "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
     return out.select("doc_id", "size", "source_size", "target", "taken", "source")
