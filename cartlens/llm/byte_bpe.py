@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: How the rank files of the byte-level vocabularies expect text to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and neighbouring tokens remembered by one Python worker (bounds its memory).
-CACHED_PIECES = 250_000
-CACHED_NEIGHBOURS = 500_000
-CACHED_OPENINGS = 100_000
+CACHED_PIECES = 150_000
+CACHED_NEIGHBOURS = 300_000
+CACHED_OPENINGS = 60_000
 #: Words share their first letters: the table of so many opening bytes is kept and extended.
 SHARED_OPENING = 6
 
@@ -228,7 +228,15 @@ class BytePairCoder:
             for packed in batches:
                 yield pd.Series([vocabulary.decode(p or b"") for p in packed], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, bytes binary")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            vocabulary = _vocabulary(ranks.value)
+            for texts in batches:
+                ids = [vocabulary.encode(t or "") for t in texts]
+                decoded = [vocabulary.decode(packed) for packed in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series(decoded, dtype=object)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Ids as little-endian unsigned 32-bit integers, four bytes each."""
@@ -236,3 +244,7 @@ class BytePairCoder:
 
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ids and of the bytes decoded from them, made by one Python worker."""
+        return self._round_trip(text)

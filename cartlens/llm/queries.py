@@ -34,12 +34,12 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Token counts and digests of every text's token ids and of what they decode to.  The
     folder of rank files defaults to the environment variable TOKENIZER_DIR."""
     coder = BytePairCoder(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = read_documents(spark, tables_dir).select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    coded = read_documents(spark, tables_dir).select("doc_id", coder.round_trip(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )
 
 
