@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from cartlens.functions.money import from_units, to_units
 from cartlens.functions.numeric import round_half_away, safe_div
 from cartlens.operators.materialize import fan_out
-from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, with_positions
+from cartlens.operators.ordering import exact_percentiles, with_positions
 from cartlens.operators.household import (
     HOUSEHOLD_DECILES_SQL,
     HOUSEHOLD_VALUE_SQL,
@@ -28,7 +28,7 @@ LORENZ_SCHEMA = T.StructType(
 )
 
 
-def lorenz_points(value: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def lorenz_points(value: DataFrame) -> DataFrame:
     """Cumulative value share of the poorest i households, i = 0..n."""
     spark = value.sparkSession
     n = value.count()
@@ -36,8 +36,7 @@ def lorenz_points(value: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> Dat
         return spark.createDataFrame([(0, 0.0, 0.0), (1, 1.0, 1.0)], LORENZ_SCHEMA)
     units = value.select("household_id", to_units(F.col("total_gmv")).alias("u"))
     ranked = with_positions(
-        units, order=[("u", True), ("household_id", True)], sums=["u"], n_rows=n,
-        rows_per_range=rows_per_range,
+        units, order=[("u", True), ("household_id", True)], sums=["u"],
     )
     total = units.agg(F.sum("u").alias("_S"))
     pts = with_scalars(ranked, total).select(
@@ -83,10 +82,10 @@ def _gini_terms(ranked: DataFrame, groups: list[str]) -> DataFrame:
     return agg.select(*groups, F.col("_n").cast("long").alias("n"), from_units(F.col("_S")).alias("total"), gini.alias("gini"))
 
 
-def gini(value: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def gini(value: DataFrame) -> DataFrame:
     """Gini coefficient of capped household value; 0 for an empty or all-zero panel."""
     units = value.select("household_id", to_units(F.col("total_gmv")).alias("u"))
-    ranked = with_positions(units, order=[("u", True), ("household_id", True)], rows_per_range=rows_per_range)
+    ranked = with_positions(units, order=[("u", True), ("household_id", True)])
     spark = value.sparkSession
     terms = _gini_terms(ranked.withColumn("_k", F.lit(0)), ["_k"])
     empty = spark.createDataFrame([(0,)], "_k int")
@@ -98,7 +97,7 @@ def gini(value: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     )
 
 
-def gini_by_year(lines: DataFrame, params: PanelParams = DEFAULT_PARAMS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def gini_by_year(lines: DataFrame, params: PanelParams = DEFAULT_PARAMS) -> DataFrame:
     """Per calendar year: active households (value > 0), their value and its Gini."""
     capped = lines.filter(
         (F.col("order_date") < F.lit(params.cap_date))
@@ -113,7 +112,7 @@ def gini_by_year(lines: DataFrame, params: PanelParams = DEFAULT_PARAMS, rows_pe
     years = per.select("year").distinct()
     active = per.filter(F.col("u") > 0)
     ranked = with_positions(
-        active, order=[("u", True), ("household_id", True)], groups=["year"], rows_per_range=rows_per_range
+        active, order=[("u", True), ("household_id", True)], groups=["year"]
     )
     terms = _gini_terms(ranked, ["year"])
     return years.join(terms, on="year", how="left").select(

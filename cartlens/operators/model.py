@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.numeric import safe_div
 from cartlens.operators.materialize import fan_out
-from cartlens.operators.ordering import ROWS_PER_RANGE, exact_percentiles, remainder_last_bins, with_positions
+from cartlens.operators.ordering import exact_percentiles, remainder_last_bins, with_positions
 from cartlens.params import MODEL_FEATURES
 from cartlens.operators.scalars import with_scalars
 
@@ -203,7 +203,6 @@ def auc_by_group(
     prob: str = "prob_dropoff_q3",
     label: str = "is_dropoff_q3",
     groups=(),
-    rows_per_range: int = ROWS_PER_RANGE,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact ROC AUC with ties counted half, per group: distinct scores are ranked once
@@ -211,7 +210,7 @@ def auc_by_group(
     ``weight`` each row counts that many times (a resampled household)."""
     # distinct scores per group, read several times by the ranking: materialised once
     counts = fan_out(_score_counts(scores, prob, label, groups, weight))
-    ranked = with_positions(counts, order=[("_s", True)], groups=list(groups), sums=["_neg"], rows_per_range=rows_per_range)
+    ranked = with_positions(counts, order=[("_s", True)], groups=list(groups), sums=["_neg"])
     below = F.col("cum__neg") - F.col("_neg")
     agg = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("n_pos"),
@@ -259,7 +258,7 @@ def calibration_table(scores: DataFrame, n_bins: int = 10, tolerance: float = 0.
     n = scores.count()
     if n < n_bins:
         raise ValueError(f"calibration needs at least {n_bins} households, got {n}")
-    ranked = with_positions(scores.select("household_id", prob, label), order=[(prob, True), ("household_id", True)], n_rows=n)
+    ranked = with_positions(scores.select("household_id", prob, label), order=[(prob, True), ("household_id", True)])
     binned = ranked.withColumn("bin", remainder_last_bins(F.col("position"), F.lit(n), n_bins))
     agg = binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"),

@@ -2,108 +2,25 @@
 
 Deciles, Lorenz points, Gini, equal-count bins, exact percentiles and exact AUC all need
 each row's position in one total order.  ``row_number()`` over an unpartitioned window
-moves every row to one task.  Here the order is cut into ranges first:
-
-1. a bounded sample of the sort key is taken and split points are chosen from it;
-2. each row's range is a pure comparison against those split literals (so a re-executed
-   task puts every row in the same range, unlike a re-sampling range partitioner);
-3. rows and optional sums are counted per range, giving running offsets (one small row
-   per range on the driver);
-4. ``row_number`` / running sums inside each range plus the range's offset.
+moves every row to one task.  Here Spark partitions the rows by range of the order, each
+row is stored with the number of its range, rows and optional sums are counted per range,
+and ``row_number`` / running sums inside a range are moved on by the ranges before it.
+The plan is the same for every number of rows.
 
 Ordering is lexicographic over the key columns, each ascending or descending.  The key
 must be a total order (add the entity id last); key columns must not be NULL.  An
 optional *group* prefix ranks within groups in the same pass: group columns become the
-leading key columns and positions restart at 1 in every group.  Groups must be few (years,
-features, replicates): one offset row per (range, group) goes through the driver.
+leading key columns and positions restart at 1 in every group.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLE_PER_RANGE = 64
-
-
-def _after(col: Column, value, ascending: bool) -> Column:
-    return col > F.lit(value) if ascending else col < F.lit(value)
-
-
-def _at_or_after(key: Sequence[tuple[str, bool]], split: Sequence) -> Column:
-    """Row >= split in the lexicographic order of ``key``."""
-    expr = None
-    for (name, asc), value in reversed(list(zip(key, split, strict=True))):
-        c = F.col(name)
-        eq = c == F.lit(value)
-        if expr is None:
-            expr = _after(c, value, asc) | eq
-        else:
-            expr = _after(c, value, asc) | (eq & expr)
-    return expr
-
-
-class _Desc:
-    """Wrapper giving reversed comparison for descending key parts in Python sorts."""
-
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _sort_key(key: Sequence[tuple[str, bool]]):
-    def k(row):
-        return tuple(row[i] if asc else _Desc(row[i]) for i, (_, asc) in enumerate(key))
-
-    return k
-
-
-def _range_expr(key: Sequence[tuple[str, bool]], splits: list[tuple]) -> Column:
-    """Range index 0..len(splits) by binary search over the split points."""
-
-    def rec(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(key, splits[mid - 1]), rec(mid, hi)).otherwise(rec(lo, mid - 1))
-
-    return rec(0, len(splits))
-
-
-def choose_splits(
-    df: DataFrame,
-    key: Sequence[tuple[str, bool]],
-    n_rows: int,
-    n_ranges: int,
-    seed: int = 17,
-) -> list[tuple]:
-    """Split points (as key tuples) cutting ``df`` into about ``n_ranges`` ranges."""
-    if n_ranges <= 1 or n_rows == 0:
-        return []
-    target = n_ranges * SAMPLE_PER_RANGE
-    fraction = min(1.0, 2.0 * target / n_rows)
-    names = [n for n, _ in key]
-    sample = [tuple(r) for r in df.select(*names).sample(fraction=fraction, seed=seed).collect()]
-    if not sample:
-        return []
-    sample.sort(key=_sort_key(key))
-    splits = []
-    for j in range(1, n_ranges):
-        s = sample[min(len(sample) - 1, (j * len(sample)) // n_ranges)]
-        if not splits or s != splits[-1]:
-            splits.append(s)
-    return splits
+from cartlens.operators.materialize import fan_out
 
 
 def with_positions(
@@ -112,84 +29,35 @@ def with_positions(
     groups: Sequence[str] = (),
     sums: Sequence[str] = (),
     position_col: str = "position",
-    rows_per_range: int = ROWS_PER_RANGE,
-    n_rows: int | None = None,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` (restarting per ``groups``) and, for each
     column ``c`` in ``sums``, ``cum_c`` = running sum of ``c`` up to and including the row.
 
-    ``df`` is read several times (count, sample, range totals, result); pass a persisted or
-    stored table when it is expensive to compute.
+    Spark chooses the number of ranges unless ``n_ranges`` is given.
     """
-    key = [(g, True) for g in groups] + list(order)
-    if n_rows is None:
-        n_rows = df.count()
-    n_ranges = max(1, math.ceil(n_rows / max(1, rows_per_range)))
-    splits = choose_splits(df, key, n_rows, n_ranges)
-    rng = _range_expr(key, splits) if splits else F.lit(0)
-    ranged = df.withColumn("_range", rng.cast("int"))
-
-    # per (range, group) counts and sums -> offsets of each range within its group; with
-    # one range every offset is 0 and the totals job is skipped
-    agg_cols = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s_{c}") for c in sums]
-    totals = ranged.groupBy("_range", *groups).agg(*agg_cols).collect() if splits else []
-    if groups:
-        totals.sort(key=lambda r: (tuple(r[g] for g in groups), r["_range"]))
-    else:
-        totals.sort(key=lambda r: r["_range"])
-    offsets = []
-    prev_group = object()
-    run_n, run_s = 0, [0] * len(sums)
-    for r in totals:
-        g = tuple(r[x] for x in groups)
-        if g != prev_group:
-            run_n, run_s = 0, [0] * len(sums)
-            prev_group = g
-        offsets.append((r["_range"], g, run_n, list(run_s)))
-        run_n += r["_n"]
-        run_s = [a + (r[f"_s_{c}"] or 0) for a, c in zip(run_s, sums, strict=True)]
-
-    w = Window.partitionBy("_range", *groups).orderBy(
-        *[F.col(n).asc() if a else F.col(n).desc() for n, a in order]
+    keys = [F.col(n).asc() if ascending else F.col(n).desc() for n, ascending in order]
+    by_range = [*([n_ranges] if n_ranges else []), *groups, *keys]
+    # Stored, so that a task that runs again cannot put a row in another range.
+    ranged = fan_out(df.repartitionByRange(*by_range).withColumn("_range", F.spark_partition_id()))
+
+    # One row per range and group that meet: at most as many as ranges and groups together.
+    part = ["_range", *groups]
+    counted = ranged.groupBy(*part).agg(F.count("*").alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.select(
+        *part,
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before{c}") for c in ["_n", *[f"_s_{c}" for c in sums]]],
     )
-    out = ranged.withColumn("_rn", F.row_number().over(w))
-    for c in sums:
-        out = out.withColumn(
-            f"_cs_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-    spark = df.sparkSession
-    if all(n == 0 and not any(s) for _, _, n, s in offsets):
-        out = out.withColumn(position_col, F.col("_rn").cast("long"))
-        for c in sums:
-            out = out.withColumn(f"cum_{c}", F.col(f"_cs_{c}"))
-    else:
-        off_rows = [
-            (rg, *g, n, *s) for rg, g, n, s in offsets
-        ]
-        schema_cols = ["_range", *groups, "_off_n"] + [f"_off_{c}" for c in sums]
-        off_df = spark.createDataFrame(off_rows, schema=_offset_schema(df, groups, sums))
-        off_df = off_df.toDF(*schema_cols)
-        out = out.join(F.broadcast(off_df), on=["_range", *groups], how="inner")
-        out = out.withColumn(position_col, (F.col("_rn") + F.col("_off_n")).cast("long"))
-        for c in sums:
-            out = out.withColumn(f"cum_{c}", F.col(f"_cs_{c}") + F.col(f"_off_{c}"))
-        out = out.drop("_off_n", *[f"_off_{c}" for c in sums])
-    return out.drop("_range", "_rn", *[f"_cs_{c}" for c in sums])
-
-
-def _offset_schema(df: DataFrame, groups: Sequence[str], sums: Sequence[str]):
-    from pyspark.sql import types as T
 
-    fields = [T.StructField("_range", T.IntegerType())]
-    for g in groups:
-        fields.append(T.StructField(g, df.schema[g].dataType))
-    fields.append(T.StructField("_off_n", T.LongType()))
-    for c in sums:
-        dt = df.schema[c].dataType
-        if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            dt = T.LongType()
-        fields.append(T.StructField(f"_off_{c}", dt))
-    return T.StructType(fields)
+    inside = Window.partitionBy(*part).orderBy(*keys)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.select("*", F.row_number().over(inside).alias("_rn"), *[F.sum(c).over(so_far).alias(f"_cs_{c}") for c in sums])
+    return ranked.join(offsets, part).select(
+        *df.columns,
+        (F.col("_rn") + F.col("_before_n")).cast("long").alias(position_col),
+        *[(F.col(f"_cs_{c}") + F.col(f"_before_s_{c}")).alias(f"cum_{c}") for c in sums],
+    )
 
 
 def equal_groups(position: Column, n: Column, k: int) -> Column:
@@ -213,23 +81,19 @@ def remainder_last_bins(position: Column, n: Column, k: int) -> Column:
     return (F.least(F.floor((position - F.lit(1)) / base), F.lit(k - 1)) + F.lit(1)).cast("long")
 
 
-
 def exact_percentiles(
     df: DataFrame,
     value: str,
     quantiles: Sequence[float],
     tiebreak: str,
     groups: Sequence[str] = (),
-    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Percentiles by linear interpolation between order statistics (position q*(n-1) in
     the ascending list, as numpy's default), per group, without collecting a group.
 
     Returns ``groups..., q, value`` with one row per (group, q)."""
     base = df.select(*groups, F.col(value).cast("double").alias("_v"), F.col(tiebreak).alias("_t"))
-    ranked = with_positions(
-        base, order=[("_v", True), ("_t", True)], groups=groups, rows_per_range=rows_per_range
-    )
+    ranked = with_positions(base, order=[("_v", True), ("_t", True)], groups=groups)
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     want = (
         sizes.select("*", F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q"))

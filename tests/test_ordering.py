@@ -37,13 +37,13 @@ def _expected(pdf, groups):
     return s.set_index("household_id")[["position", "cum_amt"]].sort_index()
 
 
-@pytest.mark.parametrize("rows_per_range", [10_000, 37])
+@pytest.mark.parametrize("n_ranges", [None, 1, 150])
 @pytest.mark.parametrize("groups", [[], ["grp"]])
-def test_positions_and_running_sums_match_a_sort(spark, rows_per_range, groups):
+def test_positions_and_running_sums_match_a_sort(spark, n_ranges, groups):
     pdf = _rows()
     df = spark.createDataFrame(pdf).repartition(5)
     got = with_positions(
-        df, order=[("v", False), ("household_id", True)], groups=groups, sums=["amt"], rows_per_range=rows_per_range
+        df, order=[("v", False), ("household_id", True)], groups=groups, sums=["amt"], n_ranges=n_ranges
     )
     g = got.select("household_id", "position", "cum_amt").toPandas().set_index("household_id").sort_index()
     exp = _expected(pdf, groups)
