@@ -1,8 +1,8 @@
 """Toxicity scores of texts, after undoing the spelling tricks that hide words.
 
 Disguised spellings ("1d1ot", "l o s e r", "stuuupid") are read as what a noisy channel made
-of plain words: every character may stand for several letters, repeated ones for fewer, and
-the Viterbi path that a character model of the corpus finds likeliest is the restored word.
+of plain words: every character may stand for several letters, repeated ones for fewer, what parts
+single letters for nothing or for the end of a word, and the Viterbi path that a character model of the corpus finds likeliest is the restored word.
 A text is then judged by its most telling words.
 """
 
@@ -36,7 +36,10 @@ MOST_FEATURES, CACHED_WORDS = 50_000, 500_000
 
 _SYMBOLS = re.escape("".join(LOOKALIKES))
 _DISGUISED = re.compile(rf"[a-z{_SYMBOLS}]*(?:[a-z][{_SYMBOLS}]|[{_SYMBOLS}][a-z])[a-z{_SYMBOLS}]*|\w*([a-z])\1\1\w*")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){3,}(?!\S)")
+_ONE = rf"(?:[^\W\d_]|[{_SYMBOLS}])"
+_SPACED = re.compile(rf"(?<![^\W_]){_ONE}([ .*_-]+){_ONE}(?:\1{_ONE})+(?![^\W_])")
+#: Share of words that begin with a letter and end there, from which it counts as a word.
+ONE_LETTER_WORD = 0.05
 _EDGES = " .,;:!?\"'()[]{}<>|*#%&$-_…«»¿¡"
 #: Classes of bytes in the character model: other, a to z, and bytes of other letters.
 _CLASS = np.zeros(256, np.int64)
@@ -67,9 +70,16 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 
 def restored(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word."""
+    """The likeliest plain spelling of a disguised word, or of words whose letters are parted by
+    line feeds; those that end a word become spaces."""
     paths = {(0, 0): (0.0, "")}
-    for shown, run in ((m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word)):
+    for shown, run in ((m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*|\n", word)):
+        if shown == "\n":
+            for (a, b), (score, text) in list(paths.items()):
+                if b:
+                    ended = score + model[a, b, 0], text + " "
+                    paths[b, 0] = max(paths.get((b, 0), ended), ended)
+            continue
         letters = LOOKALIKES.get(shown, shown)
         found: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
@@ -96,9 +106,16 @@ def features(shown: str, model: np.ndarray) -> list[str]:
     return [word + "$", *(word[:n] for n in OPENINGS if len(word) >= n)]
 
 
-def shown_words(text: str) -> list[str]:
-    """Words at white space, and letters that stand apart joined to words."""
-    return text.split() + [m.replace(" ", "") for m in _SPACED.findall(text)]
+def shown_words(text: str, model: np.ndarray) -> list[str]:
+    """Words at white space, and the words that letters standing apart spell."""
+    words = []
+    for run in _SPACED.finditer(text):
+        letters = run[0].lower().split(run[1])
+        # "a" or "I" in front may be a word or the first letter of one: both are looked at.
+        alone = model[0, _letter(letters[0]), 0] > math.log(ONE_LETTER_WORD)
+        for start in range(1 + alone):
+            words += [restored(parted.join(letters[start:]), model) for parted in ("", "\n")]
+    return text.split() + " ".join(words).split()
 
 
 class Evidence(dict):
@@ -115,7 +132,7 @@ class Evidence(dict):
         return found
 
     def of(self, text: str | None) -> float:
-        return max(map(self.__getitem__, shown_words(text or "")), default=0.0)
+        return max(map(self.__getitem__, shown_words(text or "", self.model)), default=0.0)
 
 
 def _weights(counts: pd.DataFrame, toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> dict[str, float]:
@@ -142,7 +159,7 @@ class ToxicityModel:
             counts: list[Counter] = [Counter() for _ in range(4)]
             for batch in batches:
                 for text, toxic, half in zip(batch["text"], batch["good"], batch["half"], strict=True):
-                    found = {f for word in set(shown_words(text)) for f in features(word, model)}
+                    found = {f for word in set(shown_words(text, model)) for f in features(word, model)}
                     counts[2 * half + int(toxic)].update(found)
             for i, n in enumerate(counts):
                 found = pd.Series(list(n), dtype=object)
