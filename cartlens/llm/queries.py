@@ -19,9 +19,12 @@ from cartlens.llm.licences import licence_scan
 from cartlens.llm.line_dedup import without_repeated_lines
 from cartlens.llm.mixture import words_taken
 from cartlens.llm.ngram_join import similarity_join
+from cartlens.llm.path_join import near_copies
+from cartlens.llm.periodic_runs import periodic_runs
 from cartlens.llm.quality import resample
 from cartlens.llm.span_dedup import without_repeated_spans
 from cartlens.llm.toxicity import toxicity
+from cartlens.llm.vector_codes import compressed
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -88,3 +91,36 @@ def group_equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each text."""
     return toxicity(read_documents(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near copies of each document, by sets of three-word n-grams."""
+    return near_copies(read_documents(spark, tables_dir))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and digests of all runs and
+    of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("less"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    found = periodic_runs(docs).withColumn("longest", longest)
+    period = -F.col("longest.less")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        period.alias("period"),
+        F.floor(1000 * F.col("longest.length") / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of each vector with its error, and the errors added up by label."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return compressed(vectors).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256"
+    )
