@@ -127,7 +127,7 @@ def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, params: Path
 
 def _linked_to_leads(docs: DataFrame, sets: DataFrame, pairs: DataFrame, params: PathParams) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    pairs = cut(pairs.distinct())
+    pairs = cut(pairs)
     full = _full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")), params)
     both = pairs.join(full.withColumnsRenamed({"set": "a", "grams": "grams_a"}), "a")
     both = join_spread(both, full.withColumnsRenamed({"set": "b", "grams": "grams_b"}), "b")
@@ -148,8 +148,9 @@ def _nodes_apart(places: DataFrame, params: PathParams) -> DataFrame:
         counts = open_nodes.groupBy("node").agg(
             F.count("*").alias("members"), F.sum("size").alias("grams"), F.min("piece").alias("least"), F.max("piece").alias("most")
         )
-        # The first two of a node were compared when it was linked to its lead.
-        counts = cut(counts.where("least <> most AND members > 2").select("node", "members", "grams"))
+        # Two that met in a first node were compared when it was linked to its lead.
+        met = F.lit(2 if depth == 1 else 1)
+        counts = cut(counts.where((F.col("least") != F.col("most")) & (F.col("members") > met)).select("node", "members", "grams"))
         kept = cut(join_spread(open_nodes, counts, "node"))
         small = F.col("members") <= params.small
         ended.append(kept if depth == params.depth else kept.where(small))
@@ -255,17 +256,22 @@ def near_copies(docs: DataFrame, params: PathParams = PathParams()) -> DataFrame
         least.alias("first"), *[F.first(c).alias(c) for c in ("size", "signature", "nodes")]
     )
     sets = cut(sets)
-    placed = cut(sets.select("set", "size", "signature", F.explode("nodes").alias("node")))
+    marks = sets.select("set", "size", "signature")
+    placed = sets.select("set", F.explode("nodes").alias("node"))
 
     # Another lead in every tree, so that a group of near copies meets several of its own.
-    lead = F.min(F.struct(F.xxhash64("node", "set"), "set", "size", "signature"))
-    leads = cut(placed.groupBy("node").agg(lead.alias("lead"), F.count("*").alias("members")).where("members > 1"))
-    near_lead = join_spread(placed, leads, "node").where(F.col("set") != F.col("lead.set"))
-    near_lead = near_lead.where(_sizes_allow("size", "lead.size", params))
-    near_lead = near_lead.where(_matches("signature", "lead.signature") >= params.least_matches())
-    links = _linked_to_leads(docs, sets, near_lead.select(F.col("set").alias("a"), F.col("lead.set").alias("b")), params)
-
-    known = placed.join(_pieces(links), "set", "left").withColumn("piece", F.coalesce("piece", "set"))
+    lead = F.min(F.struct(F.xxhash64("node", "set"), "set"))["set"]
+    leads = placed.groupBy("node").agg(lead.alias("lead"), F.count("*").alias("members"))
+    placed = cut(join_spread(placed, cut(leads.where("members > 1")), "node"))
+    pairs = placed.where(F.col("set") != F.col("lead")).select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct()
+    pairs = pairs.join(marks.withColumnsRenamed({"set": "a", "size": "size_a", "signature": "signature_a"}), "a")
+    pairs = join_spread(cut(pairs), marks.withColumnsRenamed({"set": "b", "size": "size_b", "signature": "signature_b"}), "b")
+    pairs = pairs.where(_sizes_allow("size_a", "size_b", params))
+    pairs = pairs.where(_matches("signature_a", "signature_b") >= params.least_matches())
+    links = _linked_to_leads(docs, sets, pairs.select("a", "b"), params)
+
+    known = placed.where("members > 2").select("set", "node").join(marks, "set").join(_pieces(links), "set", "left")
+    known = known.withColumn("piece", F.coalesce("piece", "set"))
     links = links.unionByName(_linked_in_nodes(docs, sets, _nodes_apart(cut(known), params), params))
     pieces = _pieces(links)
 

@@ -24,7 +24,7 @@ LEAST = 12
 #: Words that a run shares with itself one period on, at least.
 GRAM = LEAST // 2
 #: Pairs of places that are looked at together, and bytes of text whose words are held at a time.
-PAIRS, BYTES = 1 << 21, 4 << 20
+PAIRS, BYTES = 1 << 20, 1 << 20
 #: Times that the coverage table is used before what is left is extended together.
 PASSES = 32
 
@@ -124,14 +124,14 @@ def _slices(texts: pd.Series) -> Iterator[list[bytes]]:
         if size >= BYTES:
             yield held
             held, size = [], 0
-    yield held
+    if held:
+        yield held
 
 
 def _analysed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        rows = []
         for held in _slices(texts):
-            split = [text.split() for text in held]
+            rows, split = [], [text.split() for text in held]
             counts = np.array([len(words) for words in split], np.int64)
             every = np.empty(int(counts.sum()), object)
             every[:] = [word for words in split for word in words]
@@ -149,7 +149,7 @@ def _analysed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                     np.add.at(change, runs[:, 0] + runs[:, 1], -1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 rows.append((len(split[i]), *runs.T, b" ".join(words)))
-        yield pd.DataFrame(rows, columns=["n_words", "start", "length", "period", "collapsed"])
+            yield pd.DataFrame(rows, columns=["n_words", "start", "length", "period", "collapsed"])
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:
