@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.session import checkpoint_root
+from cartlens.session import checkpoint_root, scratch_path
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +22,12 @@ def cut(df: DataFrame) -> DataFrame:
     an executor lost later costs a read and not a new computation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """``df`` written as a table below the shared checkpoint folder and read again.  Unlike a
+    checkpoint the result brings along nothing but its files, so that Spark knows its size and
+    plans of many steps stay small."""
+    path = scratch_path(df.sparkSession, "documents")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType
 
 from cartlens.llm.byte_hash import as_bytes, mixed, run_hashes, word_hashes
 from cartlens.llm.components import components
-from cartlens.llm.frames import cut, whole_text
+from cartlens.llm.frames import as_table, whole_text
 from cartlens.llm.spread import join_spread
 
 #: Places of a signature; one byte of each least hash is kept.
@@ -119,26 +119,26 @@ def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, params: Path
         for texts in batches:
             yield pd.Series([gram_set(t, params.words).view(np.int64) for t in texts], dtype=object)
 
-    wanted = wanted.distinct().join(sets, "set").select("set", "first")
+    wanted = as_table(wanted.distinct().join(sets, "set").select("set", "first"))
     read = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text"))
     found = read.join(wanted, F.col("id").eqNullSafe(F.col("first.doc_id"))).where(F.md5("text") == F.col("first.copy"))
-    return cut(found.dropDuplicates(["set"]).select("set", grams("text").alias("grams")))
+    return as_table(found.dropDuplicates(["set"]).select("set", grams("text").alias("grams")))
 
 
 def _linked_to_leads(docs: DataFrame, sets: DataFrame, pairs: DataFrame, params: PathParams) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    pairs = cut(pairs)
+    pairs = as_table(pairs)
     full = _full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")), params)
     both = pairs.join(full.withColumnsRenamed({"set": "a", "grams": "grams_a"}), "a")
     both = join_spread(both, full.withColumnsRenamed({"set": "b", "grams": "grams_b"}), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
-    return cut(both.where(shared * 100 >= union * params.percent).select("a", "b"))
+    return as_table(both.where(shared * 100 >= union * params.percent).select("a", "b"))
 
 
 def _pieces(links: DataFrame) -> DataFrame:
     """(set, piece) of every linked set."""
-    return cut(components(links).withColumnsRenamed({"node": "set", "root": "piece"}))
+    return as_table(components(links).withColumnsRenamed({"node": "set", "root": "piece"}))
 
 
 def _nodes_apart(places: DataFrame, params: PathParams) -> DataFrame:
@@ -150,8 +150,8 @@ def _nodes_apart(places: DataFrame, params: PathParams) -> DataFrame:
         )
         # Two that met in a first node were compared when it was linked to its lead.
         met = F.lit(2 if depth == 1 else 1)
-        counts = cut(counts.where((F.col("least") != F.col("most")) & (F.col("members") > met)).select("node", "members", "grams"))
-        kept = cut(join_spread(open_nodes, counts, "node"))
+        counts = as_table(counts.where((F.col("least") != F.col("most")) & (F.col("members") > met)).select("node", "members", "grams"))
+        kept = as_table(join_spread(open_nodes, counts, "node"))
         small = F.col("members") <= params.small
         ended.append(kept if depth == params.depth else kept.where(small))
         open_nodes = kept.where(~small).drop("members", "grams")
@@ -162,7 +162,7 @@ def _nodes_apart(places: DataFrame, params: PathParams) -> DataFrame:
         pick = F.explode(F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
         open_nodes = open_nodes.withColumn("pick", pick)
         token = F.expr(f"substring(signature, cast(pmod(xxhash64(node, pick), {PLACES}) as int) + 1, 1)")
-        open_nodes = cut(open_nodes.withColumn("node", F.xxhash64("node", "pick", token)).drop("pick"))
+        open_nodes = as_table(open_nodes.withColumn("node", F.xxhash64("node", "pick", token)).drop("pick"))
     whole = ended[0]
     for more in ended[1:]:
         whole = whole.unionByName(more)
@@ -234,9 +234,9 @@ def _linked_in_nodes(docs: DataFrame, sets: DataFrame, nodes: DataFrame, params:
     blocks = blocks.withColumn("two_parts", F.col("part") != F.col("other"))
     blocks = blocks.withColumn("block", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")))
     batch = F.pmod("block", F.lit(max(1, nodes.count() // BATCH))).alias("batch")
-    likely = cut(blocks.groupBy(batch).applyInPandas(_likely(params), "block long, set binary"))
+    likely = as_table(blocks.groupBy(batch).applyInPandas(_likely(params), "block long, set binary"))
     full = _full_sets(docs, sets, likely.select("set"), params)
-    return cut(likely.join(full, "set").groupBy("block").applyInPandas(_compare(params), "a binary, b binary"))
+    return as_table(likely.join(full, "set").groupBy("block").applyInPandas(_compare(params), "a binary, b binary"))
 
 
 def near_copies(docs: DataFrame, params: PathParams = PathParams()) -> DataFrame:
@@ -250,34 +250,34 @@ def near_copies(docs: DataFrame, params: PathParams = PathParams()) -> DataFrame
     last: they name a component only if it has no other id.  Other columns are not read.
     """
     described = docs.select("doc_id", F.md5(whole_text()).alias("copy"), _described(params)("text").alias("d"))
-    rows = cut(described.select("doc_id", "copy", "d.*"))
+    rows = as_table(described.select("doc_id", "copy", "d.*"))
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))
     sets = rows.where("size > 0").groupBy("set").agg(
         least.alias("first"), *[F.first(c).alias(c) for c in ("size", "signature", "nodes")]
     )
-    sets = cut(sets)
+    sets = as_table(sets)
     marks = sets.select("set", "size", "signature")
     placed = sets.select("set", F.explode("nodes").alias("node"))
 
     # Another lead in every tree, so that a group of near copies meets several of its own.
     lead = F.min(F.struct(F.xxhash64("node", "set"), "set"))["set"]
     leads = placed.groupBy("node").agg(lead.alias("lead"), F.count("*").alias("members"))
-    placed = cut(join_spread(placed, cut(leads.where("members > 1")), "node"))
+    placed = as_table(join_spread(placed, as_table(leads.where("members > 1")), "node"))
     pairs = placed.where(F.col("set") != F.col("lead")).select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct()
     pairs = pairs.join(marks.withColumnsRenamed({"set": "a", "size": "size_a", "signature": "signature_a"}), "a")
-    pairs = join_spread(cut(pairs), marks.withColumnsRenamed({"set": "b", "size": "size_b", "signature": "signature_b"}), "b")
+    pairs = join_spread(as_table(pairs), marks.withColumnsRenamed({"set": "b", "size": "size_b", "signature": "signature_b"}), "b")
     pairs = pairs.where(_sizes_allow("size_a", "size_b", params))
     pairs = pairs.where(_matches("signature_a", "signature_b") >= params.least_matches())
     links = _linked_to_leads(docs, sets, pairs.select("a", "b"), params)
 
     known = placed.where("members > 2").select("set", "node").join(marks, "set").join(_pieces(links), "set", "left")
     known = known.withColumn("piece", F.coalesce("piece", "set"))
-    links = links.unionByName(_linked_in_nodes(docs, sets, _nodes_apart(cut(known), params), params))
+    links = links.unionByName(_linked_in_nodes(docs, sets, _nodes_apart(as_table(known), params), params))
     pieces = _pieces(links)
 
-    whole = cut(sets.select("set", "first.doc_id").join(pieces, "set", "left").withColumn("piece", F.coalesce("piece", "set")))
+    whole = as_table(sets.select("set", "first.doc_id").join(pieces, "set", "left").withColumn("piece", F.coalesce("piece", "set")))
     ids = whole.groupBy("piece").agg(F.min("doc_id").alias("component_id"))
-    named = cut(join_spread(whole.select("set", "piece"), ids, "piece").select("set", "component_id"))
+    named = as_table(join_spread(whole.select("set", "piece"), ids, "piece").select("set", "component_id"))
     alone = rows.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
     grouped = join_spread(rows.where("size > 0").select("doc_id", "size", "set"), named, "set")
     every = grouped.select("doc_id", "size", "component_id").unionByName(alone)

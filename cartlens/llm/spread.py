@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import cut
+from cartlens.llm.frames import as_table
 
 #: A key with more than this share of all rows, and more than so many rows, is split.  At
 #: most 1 / BUSY_SHARE keys can exceed it, so their list stays small at any size.
@@ -22,7 +22,7 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     most = max(BUSY_ROWS, BUSY_SHARE * rows.count())
     counts = rows.groupBy(key).count().where(F.col("count") > most)
-    busy = F.broadcast(cut(counts.select(key, F.ceil(F.col("count") / most).cast("int").alias("_parts"))))
+    busy = F.broadcast(as_table(counts.select(key, F.ceil(F.col("count") / most).cast("int").alias("_parts"))))
     parts = F.coalesce("_parts", F.lit(1))
     dealt = rows.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int"))
     copied = table.join(busy, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
