@@ -7,9 +7,9 @@ similar pair shares on average at least one child per step, so it stays together
 unlike documents part.  Small nodes are compared exhaustively, and further trees repeat the
 search until a pair at the threshold is missed with a probability of (1 - similarity) ^ trees.
 
-Large groups of near copies would never part.  So each node first links its documents to
-one lead, which costs one comparison per document; what is connected by then counts as one
-piece, and the recursion only goes on where a node holds several pieces.  Every link is
+Large groups of near copies would never part.  So every node has a lead, and each document is
+first linked to the likeliest lead of its nodes, which costs one comparison; what is connected
+by then counts as one piece, and the recursion only goes on where a node holds several pieces.  Every link is
 confirmed on the full n-gram sets.
 """
 
@@ -148,9 +148,7 @@ def _nodes_apart(places: DataFrame, params: PathParams) -> DataFrame:
         counts = open_nodes.groupBy("node").agg(
             F.count("*").alias("members"), F.sum("size").alias("grams"), F.min("piece").alias("least"), F.max("piece").alias("most")
         )
-        # Two that met in a first node were compared when it was linked to its lead.
-        met = F.lit(2 if depth == 1 else 1)
-        counts = as_table(counts.where((F.col("least") != F.col("most")) & (F.col("members") > met)).select("node", "members", "grams"))
+        counts = as_table(counts.where("least <> most").select("node", "members", "grams"))
         kept = as_table(join_spread(open_nodes, counts, "node"))
         small = F.col("members") <= params.small
         ended.append(kept if depth == params.depth else kept.where(small))
@@ -235,6 +233,9 @@ def _linked_in_nodes(docs: DataFrame, sets: DataFrame, nodes: DataFrame, params:
     blocks = blocks.withColumn("block", F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")))
     batch = F.pmod("block", F.lit(max(1, nodes.count() // BATCH))).alias("batch")
     likely = as_table(blocks.groupBy(batch).applyInPandas(_likely(params), "block long, set binary"))
+    # The same documents often meet in several trees: one of the blocks is enough.
+    print_of = likely.groupBy("block").agg(F.bit_xor(F.xxhash64("set")).alias("print"), F.count("*").alias("n"))
+    likely = as_table(likely.join(print_of.groupBy("print", "n").agg(F.min("block").alias("block")), "block").select("block", "set"))
     full = _full_sets(docs, sets, likely.select("set"), params)
     return as_table(likely.join(full, "set").groupBy("block").applyInPandas(_compare(params), "a binary, b binary"))
 
@@ -267,10 +268,11 @@ def near_copies(docs: DataFrame, params: PathParams = PathParams()) -> DataFrame
     pairs = pairs.join(marks.withColumnsRenamed({"set": "a", "size": "size_a", "signature": "signature_a"}), "a")
     pairs = join_spread(as_table(pairs), marks.withColumnsRenamed({"set": "b", "size": "size_b", "signature": "signature_b"}), "b")
     pairs = pairs.where(_sizes_allow("size_a", "size_b", params))
-    pairs = pairs.where(_matches("signature_a", "signature_b") >= params.least_matches())
-    links = _linked_to_leads(docs, sets, pairs.select("a", "b"), params)
+    pairs = pairs.withColumn("matches", _matches("signature_a", "signature_b")).where(F.col("matches") >= params.least_matches())
+    likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
+    links = _linked_to_leads(docs, sets, likeliest, params)
 
-    known = placed.where("members > 2").select("set", "node").join(marks, "set").join(_pieces(links), "set", "left")
+    known = placed.select("set", "node").join(marks, "set").join(_pieces(links), "set", "left")
     known = known.withColumn("piece", F.coalesce("piece", "set"))
     links = links.unionByName(_linked_in_nodes(docs, sets, _nodes_apart(as_table(known), params), params))
     pieces = _pieces(links)
