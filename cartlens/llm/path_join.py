@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType
 from cartlens.llm.byte_hash import as_bytes, mixed, run_hashes, word_hashes
 from cartlens.llm.components import components
 from cartlens.llm.frames import as_table, whole_text
-from cartlens.llm.spread import join_spread
+from cartlens.llm.spread import join_spread, probably_wanted
 
 #: Places of a signature; one byte of each least hash is kept.
 PLACES = 64
@@ -121,6 +121,7 @@ def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, params: Path
 
     wanted = as_table(wanted.distinct().join(sets, "set").select("set", "first"))
     read = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text"))
+    read = probably_wanted(read, "id", wanted.select("first.doc_id"))
     found = read.join(wanted, F.col("id").eqNullSafe(F.col("first.doc_id"))).where(F.md5("text") == F.col("first.copy"))
     return as_table(found.dropDuplicates(["set"]).select("set", grams("text").alias("grams")))
 
