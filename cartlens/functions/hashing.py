@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +37,16 @@ def poisson1(u: Column, k_max: int = 12) -> Column:
     for k, c in reversed(list(enumerate(poisson1_thresholds(k_max)))):
         expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
     return expr.cast("int")
+
+
+def poisson1_weights(keys: np.ndarray, n_replicates: int) -> np.ndarray:
+    """Poisson(1) draws of shape (keys, replicates) from 64-bit entity hashes: the same for a
+    key in every task and every batch."""
+    with np.errstate(over="ignore"):
+        steps = np.arange(1, n_replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        x = np.asarray(keys).astype(np.int64).view(np.uint64)[:, None] + steps
+        # the finalising steps of SplitMix64 spread every bit of the sum
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
+    return np.searchsorted(poisson1_thresholds(), (x >> np.uint64(11)) / float(1 << 53), side="right").astype(float)

@@ -9,26 +9,30 @@ the model table) are materialised once per query where several steps read them.
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import audits as AU
+from cartlens.operators import baskets as BK
 from cartlens.operators import categories as CT
 from cartlens.operators import concentration as C
 from cartlens.operators import features as FT
 from cartlens.operators import household as H
 from cartlens.operators import model as MD
 from cartlens.operators import model_checks as MC
+from cartlens.operators import retention as RT
 from cartlens.operators import risk as RK
 from cartlens.operators import segments as SG
 from cartlens.operators.materialize import fan_out
 from cartlens.params import DEFAULT_PARAMS, MODEL_FEATURES
-from cartlens.session import scratch_path
 from cartlens.plans.dashboard import write_extracts
+from cartlens.plans.full_run import run_all_layers
 from cartlens.plans.layers import build_value_layer
+from cartlens.plans.panel import PanelRun
+from cartlens.session import run_folder, scratch_path
 from cartlens.sinks import stored, write_extract, write_table
+from cartlens.sources import files as SF
 from cartlens.sources import purchases as P
 from cartlens.sources import survey as SV
 from cartlens.sources.taxonomy import ordered_rules
@@ -40,145 +44,61 @@ PARAMS = DEFAULT_PARAMS
 # ---------------------------------------------------------------- shared inputs
 
 
-class _Run:
-    """The shared inputs of one query call, each built at most once per call.
-
-    A query that needs, say, both revenue at risk and the survey segments builds the
-    household table and its deciles once and reads them from the checkpoint for both.
-    Line scans are not kept: each consumer re-reads only the columns it needs, with the
-    validity filters pushed into the scan.
-    """
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-        self.tables = PanelTables(spark, tables_dir)
-
-    def lines(self) -> DataFrame:
-        return P.canonical_lines(P.valid_lines(self.tables.purchases()))
-
-    @cached_property
-    def value(self) -> DataFrame:
-        return fan_out(H.household_value(self.lines(), PARAMS))
-
-    @cached_property
-    def deciles(self) -> DataFrame:
-        return fan_out(H.household_deciles(self.value, PARAMS))
-
-    @cached_property
-    def demographics(self) -> DataFrame:
-        attrs = SV.survey_attributes(self.tables.respondents())
-        return fan_out(SG.household_demographics(self.deciles, attrs))
-
-    @cached_property
-    def segmented(self) -> DataFrame:
-        return fan_out(SG.with_segment_columns(self.demographics))
-
-    def overindex(self) -> DataFrame:
-        return SG.overindex_points(SG.segment_members(self.segmented, PARAMS), self.segmented, PARAMS)
-
-    def features(self) -> DataFrame:
-        return FT.household_features(self.lines(), self.value, PARAMS)
-
-    def derived(self) -> DataFrame:
-        lines = self.lines()
-        feats = FT.household_features(lines, self.value, PARAMS)
-        slopes = FT.aov_slope(FT.monthly_line_value(lines, PARAMS), self.value)
-        return FT.derived_features(feats, slopes, PARAMS)
-
-    def outcome(self) -> DataFrame:
-        return FT.dropoff_outcome(P.classify(self.tables.purchases()), self.value, PARAMS)
-
-    @cached_property
-    def modeling(self) -> DataFrame:
-        return fan_out(FT.modeling_table(self.derived(), self.outcome()))
-
-    @cached_property
-    def scaled(self) -> DataFrame:
-        # the caps, means and stds are kept as a table so new households can be scored alike
-        table = stored(MD.scaling_table(self.modeling), scratch_path(self.spark, "scaling_table"))
-        scaling = [r.asDict() for r in table.collect()]  # one row per model feature
-        scaled = fan_out(MD.apply_scaling(self.modeling, scaling))
-        MD.assert_bounded(scaled)
-        return scaled
-
-    @cached_property
-    def beta(self):
-        return MD.fit_logistic(self.scaled, inverse_regularisation=PARAMS.inverse_regularisation)
-
-    @cached_property
-    def scores(self) -> DataFrame:
-        return fan_out(MD.score(self.scaled, self.beta))
-
-    @cached_property
-    def rar(self) -> DataFrame:
-        # the model table carries the trailing-year value the expected quarter is taken from
-        return fan_out(RK.revenue_at_risk(self.scores, self.modeling, self.deciles))
-
-    @cached_property
-    def risk_members(self) -> DataFrame:
-        return fan_out(RK.risk_members(self.rar, self.segmented, PARAMS))
-
-    @cached_property
-    def segment_risk(self) -> DataFrame:
-        return RK.segment_risk(self.risk_members, self.rar, PARAMS)
-
-
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _Run(spark, tables_dir).lines()
+    return PanelRun(spark, tables_dir).lines()
 
 
 def _household_value(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).value
+    return PanelRun(spark, tables_dir).value
 
 
 def _deciles(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).deciles
+    return PanelRun(spark, tables_dir).deciles
 
 
 def _demographics(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).demographics
+    return PanelRun(spark, tables_dir).demographics
 
 
 def _segmented(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).segmented
+    return PanelRun(spark, tables_dir).segmented
 
 
 def _overindex(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).overindex()
+    return PanelRun(spark, tables_dir).overindex()
 
 
 def _features(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).features()
+    return PanelRun(spark, tables_dir).features()
 
 
 def _derived(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).derived()
+    return PanelRun(spark, tables_dir).derived()
 
 
 def _outcome(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).outcome()
+    return PanelRun(spark, tables_dir).outcome()
 
 
 def _modeling(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).modeling
+    return PanelRun(spark, tables_dir).modeling
 
 
 def _scaled(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).scaled
+    return PanelRun(spark, tables_dir).scaled
 
 
 def _fitted(spark, tables_dir):
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     return run.scaled, run.beta
 
 
 def _scores(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).scores
+    return PanelRun(spark, tables_dir).scores
 
 
 def _rar(spark, tables_dir) -> DataFrame:
-    return _Run(spark, tables_dir).rar
+    return PanelRun(spark, tables_dir).rar
 
 
 def _extract(spark, df: DataFrame, name: str) -> DataFrame:
@@ -390,7 +310,7 @@ def feature_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proof that features end before the cutoff and the outcome stays in its window."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     classified = P.classify(run.tables.purchases())
     return FT.leak_check(run.features(), FT.outcome_rows(classified, PARAMS), run.value, PARAMS)
 
@@ -455,13 +375,13 @@ def decile_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk share over value share per decile and for the mid band."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     contribution = H.decile_contribution(run.deciles)
     return RK.risk_amplification(contribution, RK.decile_risk(run.rar), PARAMS)
 
 
 def _segment_risk(spark, tables_dir):
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     return run.rar, run.risk_members, run.segment_risk
 
 
@@ -477,7 +397,7 @@ def top_risk_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of dollars at risk versus expected and actual quarter value."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     actual = RK.actual_quarter_value(run.lines(), run.rar, PARAMS)
     rar = run.rar
     return RK.risk_profile(rar, actual)
@@ -568,6 +488,12 @@ def category_growth_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CT.growth_ci(_cat_lines(spark, tables_dir), _scale_growth(spark, tables_dir, rollup), PARAMS)
 
 
+def category_scale_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household-resampled 95% intervals of each category's 2022 value, in all and per buyer."""
+    growth = _scale_growth(spark, tables_dir)
+    return CT.scale_ci(_cat_lines(spark, tables_dir), fan_out(_household_value(spark, tables_dir)), growth, PARAMS)
+
+
 def category_quadrant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale × growth quadrant of each analysed category."""
     return CT.quadrant(_scale_growth(spark, tables_dir), PARAMS)
@@ -629,12 +555,7 @@ def allocation_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coefficient_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model coefficients with household-resampled 95% intervals and sign checks (stored)."""
-    scaled, beta = _fitted(spark, tables_dir)
-    frame = MC.bootstrap_frame(scaled, PARAMS.n_replicates, PARAMS.seed)
-    boot = MC.fit_logistic_variants(
-        frame, "b", weight="_w", inverse_regularisation=PARAMS.inverse_regularisation, init=beta
-    )
-    out = spark.createDataFrame(MC.coefficient_intervals(beta, boot), MC.COEFFICIENT_INTERVALS_SCHEMA)
+    out = PanelRun(spark, tables_dir).coefficient_intervals()
     return stored(out, scratch_path(spark, "coefficient_intervals"))
 
 
@@ -753,7 +674,7 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category, decile and household totals, and risk totals, agree within a dollar."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     deciles, rar = run.deciles, run.rar
     return AU.reconcile_totals(
         _rollup(spark, tables_dir), H.decile_contribution(deciles), deciles, RK.decile_risk(rar), rar
@@ -762,7 +683,7 @@ def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Algebraic identities of the layer outputs hold to 1e-6."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     deciles, model = run.deciles, run.modeling
     return AU.identity_checks(
         C.driver_split(deciles, PARAMS),
@@ -774,7 +695,7 @@ def identity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expectation_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline panel metrics against configured plausibility bands."""
-    run = _Run(spark, tables_dir)
+    run = PanelRun(spark, tables_dir)
     raw = run.tables.purchases()
     deciles, scores = run.deciles, run.scores
     driver = {r["metric"]: r for r in C.driver_split(deciles, PARAMS).collect()}
@@ -813,14 +734,14 @@ def build_layer_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     work when the purchases table is missing.  Returns rows written per step."""
     t = PanelTables(spark, tables_dir)
     t.require("purchases")
-    return build_value_layer(t.purchases(), out_dir or scratch_path(spark, "layers"), PARAMS)
+    return build_value_layer(t.purchases(), out_dir or run_folder(spark, "layers", tables_dir), PARAMS)
 
 
 def dashboard_extracts_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the layer tables the dashboard reads, then write the six extracts, each as one
     CSV file with header, from the stored tables only.  Returns rows written per extract."""
-    out = (out_dir or scratch_path(spark, "dashboard")).rstrip("/")
-    run = _Run(spark, tables_dir)
+    out = (out_dir or run_folder(spark, "dashboard", tables_dir)).rstrip("/")
+    run = PanelRun(spark, tables_dir)
     value = run.value
     layer = {
         "household_deciles": run.deciles,
@@ -835,3 +756,37 @@ def dashboard_extracts_build(spark: SparkSession, tables_dir: str, out_dir: str
         paths[name] = f"{out}/tables/{name}"
         write_table(df, paths[name])
     return write_extracts(spark, paths, f"{out}/extracts", PARAMS)
+
+
+def panel_full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis from raw tables to dashboard extracts, every table stored below
+    ``out_dir`` (by default a folder that belongs to these input tables) under the name of its
+    query; a rerun replaces it.  Returns one row per stored table."""
+    return run_all_layers(spark, tables_dir, out_dir or run_folder(spark, "panel", tables_dir), PARAMS)
+
+
+def ingest_source_files(
+    spark: SparkSession, purchases_csv: str, survey_csv: str, category_json: str, out_dir: str | None = None
+) -> DataFrame:
+    """Clean purchase lines with their super category, from the files a panel is delivered in.
+    The survey answers and the rejected lines are stored below ``out_dir``."""
+    return SF.ingest_files(spark, purchases_csv, survey_csv, category_json, out_dir or scratch_path(spark, "files"), PARAMS)
+
+
+# ---------------------------------------------------------------- orders and returning households
+
+
+def basket_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and values per household value decile of the order feed."""
+    return BK.basket_profile(PanelTables(spark, tables_dir).order_lines(), PARAMS)
+
+
+def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Super categories that one order holds together, against chance."""
+    t = PanelTables(spark, tables_dir)
+    return BK.basket_affinity(t.order_lines(), t.category_map(), PARAMS)
+
+
+def reactivation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely households buy again, by the number of quarters they have been silent."""
+    return RT.reactivation_curve(_lines(spark, tables_dir), PARAMS)

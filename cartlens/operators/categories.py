@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.money import from_units, to_units
 from cartlens.functions.numeric import round_half_away, safe_div
-from cartlens.operators.resampling import cell_count_ci, household_weight, replicate_ids
+from cartlens.operators.materialize import fan_out
+from cartlens.operators.resampling import cell_count_ci, replicate_sums
 from cartlens.params import DEFAULT_PARAMS, PanelParams
 from cartlens.sources.purchases import VALID_LINES_SQL
 from cartlens.sources.taxonomy import map_lookup
@@ -426,37 +427,54 @@ def growth_ci(
 ) -> DataFrame:
     """Household-resampled 95% interval of each category's compound growth.
 
-    Poisson(1) bootstrap: in replicate ``b`` household ``h`` carries weight
-    ``w = Poisson(1)`` drawn from a hash of (seed, b, h), the same for all its categories.
-    Only (category, household) rows with first- or last-year value are expanded to the
-    replicates, and the expansion is aggregated map-side to (category, replicate) before
-    any shuffle, so the work is replicates × buying households and nothing is collected."""
-    b_count = n_replicates or params.n_replicates
+    In each replicate a household counts as often as it is drawn (Poisson(1), the same for all
+    its categories).  The draws enter both years alike, so their number cancels out."""
     first, last = params.first_year, params.last_year
+    u = to_units(F.col("line_value"))
     per = (
         cat_lines.filter(F.col("year").isin(first, last))
         .groupBy("super_category", "household_id")
-        .agg(
-            F.sum(F.when(F.col("year") == F.lit(first), to_units(F.col("line_value"))).otherwise(F.lit(0))).alias("u0"),
-            F.sum(F.when(F.col("year") == F.lit(last), to_units(F.col("line_value"))).otherwise(F.lit(0))).alias("u1"),
-        )
-    )
-    rep = per.select("super_category", "u0", "u1", replicate_ids(b_count).alias("b"), "household_id").withColumn(
-        "w", household_weight(params.seed)
-    )
-    sums = rep.groupBy("super_category", "b").agg(
-        F.sum(F.col("w") * F.col("u0")).alias("g0"), F.sum(F.col("w") * F.col("u1")).alias("g1")
+        .agg(*[F.sum(F.when(F.col("year") == F.lit(y), u).otherwise(F.lit(0))).alias(n) for y, n in ((first, "g0"), (last, "g1"))])
     )
+    sums = replicate_sums(per, ["super_category"], ["g0", "g1"], n_replicates or params.n_replicates, params.seed)
     cagr = F.when(F.col("g0") != 0, F.pow(F.col("g1") / F.col("g0"), F.lit(1.0 / params.growth_years)) - F.lit(1.0))
-    ci = (
-        sums.select("super_category", cagr.alias("c"))
-        .filter(F.col("c").isNotNull())
-        .groupBy("super_category")
-        .agg(F.percentile("c", 0.025).alias("cagr_ci_low"), F.percentile("c", 0.975).alias("cagr_ci_high"))
+    ci = sums.groupBy("super_category").agg(
+        F.percentile(cagr, 0.025).alias("cagr_ci_low"), F.percentile(cagr, 0.975).alias("cagr_ci_high")
     )
     return sg.select("super_category", "cagr_4y").join(ci, "super_category", "left")
 
 
+def scale_ci(
+    cat_lines: DataFrame, value: DataFrame, sg: DataFrame, params: PanelParams = DEFAULT_PARAMS, n_replicates: int | None = None
+) -> DataFrame:
+    """Household-resampled 95% intervals of each category's last-year value, and of that value
+    per household that bought the category in that year.
+
+    A replicate's value is scaled to the size of the panel, as the number of households drawn
+    varies.  Replicates in which no buyer is drawn count as 0 for the value and are left out
+    of the value per household; a category that nobody bought has the interval 0 to 0."""
+    b_count = n_replicates or params.n_replicates
+    per = (
+        cat_lines.filter(F.col("year") == F.lit(params.last_year))
+        .groupBy("super_category", "household_id")
+        .agg(F.sum(to_units(F.col("line_value"))).alias("u"))
+    )
+    panel = value.select(F.lit(None).cast("string").alias("super_category"), "household_id", F.lit(0).cast("long").alias("u"))
+    sums = fan_out(replicate_sums(per.unionByName(panel), ["super_category"], ["u"], b_count, params.seed))
+    drawn = sums.where("super_category IS NULL").select("b", (F.lit(value.count()) / F.col("draws")).alias("scale"))
+    # a replicate without a buyer has no row of its own in a task, so it is filled up with 0
+    every = sg.select("super_category").crossJoin(F.broadcast(drawn))
+    rep = every.join(sums, ["super_category", "b"], "left").na.fill(0.0, ["u", "draws"])
+    total, each = from_units(F.col("u")) * F.col("scale"), safe_div(from_units(F.col("u")), F.col("draws"))
+    each = F.when(F.col("draws") > 0, each)
+    ci = rep.groupBy("super_category").agg(
+        *[F.percentile(x, q).alias(f"{n}_{end}") for x, n in ((total, "scale_ci"), (each, "per_hh_ci")) for q, end in ((0.025, "low"), (0.975, "high"))]
+    )
+    return sg.join(ci, "super_category", "left").select(
+        "super_category", "scale_2022_gmv", "scale_ci_low", "scale_ci_high", "per_hh_scale_2022", "per_hh_ci_low", "per_hh_ci_high"
+    )
+
+
 def _lift(draws: np.ndarray) -> np.ndarray:
     # cells: new buyer, new non-buyer, established buyer, established non-buyer
     new_pen = draws[:, 0] / (draws[:, 0] + draws[:, 1])

@@ -9,14 +9,14 @@ households wherever the statistic allows it, and a keyed-weight scheme covers th
   from the cell counts of each group, one small group per task.
 * **centered Poisson weights** — a total over a resample is
   ``n * mean + sum_h w_h * (x_h - mean)`` with ``w_h ~ Poisson(1)`` drawn from a hash of
-  (seed, replicate, household): same mean and variance as drawing n households, computed
-  as one expansion aggregated map-side per (group, replicate).
+  (seed, replicate, household): same mean and variance as drawing n households.  Each task
+  adds its rows to one vector of replicate sums per group, so no row is copied.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.functions.hashing import poisson1, uniform01
+from cartlens.functions.hashing import poisson1, poisson1_weights, uniform01
+
+#: Rows whose weights in all replicates are held at a time.
+WEIGHED_ROWS = 1024
 
 
 def replicate_ids(n_replicates: int):
@@ -86,6 +89,40 @@ def cell_count_ci(
     return cells.select(*keys, *counts).groupBy(*keys).applyInPandas(run, schema)
 
 
+def replicate_sums(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], n_replicates: int, seed: int, household: str = "household_id"
+) -> DataFrame:
+    """Per group (``keys``) and replicate ``b``: the sum of each column of ``values``, every
+    row counted as often as its household is drawn in that replicate, and ``draws``, the
+    number of rows drawn.
+
+    Each task keeps one vector of sums per group and adds its rows to it, so no row is copied
+    and what is shuffled does not grow with the number of households.  The number of groups
+    must be small."""
+    keys, values = list(keys), list(values)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    schema = ", ".join([*[f"`{k}` {types[k]}" for k in keys], "b int", "draws double", *[f"`{v}` double" for v in values]])
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for first in range(0, len(batch), WEIGHED_ROWS):
+                part = batch.iloc[first : first + WEIGHED_ROWS].reset_index(drop=True)
+                weights = poisson1_weights(part["_h"].to_numpy(), n_replicates)
+                x = np.column_stack([np.ones(len(part)), part[values].to_numpy(dtype=float)])
+                for key, at in part.groupby(keys, dropna=False).indices.items():
+                    key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
+                    totals[key] = totals.get(key, 0.0) + x[at].T @ weights[at]
+        for key, sums in totals.items():
+            out = pd.DataFrame({"b": np.arange(n_replicates, dtype=np.int32), **dict(zip(["draws", *values], sums, strict=True))})
+            for place, (name, value) in enumerate(zip(keys, key, strict=True)):
+                out.insert(place, name, pd.Series([value] * n_replicates, dtype=object))
+            yield out
+
+    hashed = rows.select(*keys, *[F.col(v).cast("double").alias(v) for v in values], F.xxhash64(F.lit(seed), household).alias("_h"))
+    return hashed.mapInPandas(partial, schema).groupBy(*keys, "b").agg(*[F.sum(c).alias(c) for c in ["draws", *values]])
+
+
 def centered_total_ci(
     members: DataFrame,
     keys: Sequence[str],
@@ -99,13 +136,6 @@ def centered_total_ci(
     are drawn with replacement (centered Poisson bootstrap, see the module notes)."""
     keys = list(keys)
     stats = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_mean"))
-    # one row per group (segments): bounded by the number of groups, joined by broadcast
-    j = members.select(*keys, household, F.col(value).alias("_x")).join(F.broadcast(stats), keys)
-    rep = j.select(*keys, household, "_x", "_n", "_mean", replicate_ids(n_replicates).alias("b"))
-    rep = rep.withColumn("_w", household_weight(seed, "b", household))
-    tot = rep.groupBy(*keys, "b").agg(
-        (F.first("_n") * F.first("_mean") + F.sum(F.col("_w") * (F.col("_x") - F.col("_mean")))).alias("_t")
-    )
-    return tot.groupBy(*keys).agg(
-        F.percentile("_t", 0.025).alias(names[0]), F.percentile("_t", 0.975).alias(names[1])
-    )
+    sums = replicate_sums(members, keys, [value], n_replicates, seed, household)
+    totals = sums.join(stats, keys).withColumn("_t", F.col("_n") * F.col("_mean") + F.col(value) - F.col("_mean") * F.col("draws"))
+    return totals.groupBy(*keys).agg(F.percentile("_t", 0.025).alias(names[0]), F.percentile("_t", 0.975).alias(names[1]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/cartlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of one job's results for one folder of input tables: the same in every
+    session, so that later jobs find the tables and a rerun replaces them."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/cartlens-{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -31,6 +31,19 @@ PURCHASES_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("household_id", T.StringType()),
+        T.StructField("order_date", T.StringType()),
+        T.StructField("unit_price", T.DoubleType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("product_code", T.StringType()),
+    ]
+)
+
 LINE_COLUMNS = [
     "household_id",
     "order_date",
@@ -52,6 +65,11 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PURCHASES_SCHEMA).parquet(path)
 
 
+def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of the order feed with the explicit schema."""
+    return spark.read.schema(ORDER_LINES_SCHEMA).parquet(path)
+
+
 def classify(raw: DataFrame) -> DataFrame:
     """Raw rows with ``_parsed_date`` and ``_reason`` (NULL for valid rows)."""
     return raw.withColumn("_parsed_date", parse_strict(F.col("order_date"), MDY2)).withColumn(

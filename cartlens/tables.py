@@ -45,3 +45,6 @@ class PanelTables:
         from cartlens.sources.taxonomy import read_category_rules
 
         return read_category_rules(self.spark, self.path("category_rules"))
+
+    def order_lines(self) -> DataFrame:
+        return P.read_order_lines(self.spark, self.path("order_lines"))
