@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import audits as AU
+from cartlens.operators import backtest as BT
 from cartlens.operators import baskets as BK
 from cartlens.operators import categories as CT
 from cartlens.operators import concentration as C
@@ -360,6 +361,11 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.calibration_table(_scores(spark, tables_dir))
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drop-off model learned on one quarter and scored on the next, quarter by quarter."""
+    return BT.walk_forward(P.classify(PanelTables(spark, tables_dir).purchases()), PARAMS)
+
+
 # ---------------------------------------------------------------- layer 2: revenue at risk
 
 

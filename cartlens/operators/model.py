@@ -27,23 +27,25 @@ class ScalingError(AssertionError):
 # ---------------------------------------------------------------- scaling
 
 
-def scaling_table(model: DataFrame, features=MODEL_FEATURES, lo_q: float = 0.01, hi_q: float = 0.99) -> DataFrame:
-    """Per feature: winsorizing caps (exact percentiles), mean and population std of the
-    capped values.  Small (one row per feature) and reusable for scoring new data."""
+def scaling_table(model: DataFrame, features=MODEL_FEATURES, lo_q: float = 0.01, hi_q: float = 0.99, groups=()) -> DataFrame:
+    """Per feature, and per value of ``groups``: winsorizing caps (exact percentiles), mean and
+    population std of the capped values.  Small and reusable for scoring new data."""
+    keys = [*groups, "feature"]
     long = model.select(
+        *groups,
         "household_id",
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("r"),
-    ).select("r.feature", "r.value", "household_id")
-    caps = exact_percentiles(long, "value", [lo_q, hi_q], tiebreak="household_id", groups=["feature"])
-    caps = caps.groupBy("feature").agg(
+    ).select(*groups, "r.feature", "r.value", "household_id")
+    caps = exact_percentiles(long, "value", [lo_q, hi_q], tiebreak="household_id", groups=keys)
+    caps = caps.groupBy(*keys).agg(
         F.max(F.when(F.col("q") == lo_q, F.col("value"))).alias("lo"),
         F.max(F.when(F.col("q") == hi_q, F.col("value"))).alias("hi"),
     )
     w = F.least(F.greatest(F.col("value"), F.col("lo")), F.col("hi"))
-    mom = long.join(F.broadcast(caps), on="feature", how="inner").groupBy("feature", "lo", "hi").agg(
+    mom = long.join(F.broadcast(caps), on=keys, how="inner").groupBy(*keys, "lo", "hi").agg(
         F.avg(w).alias("mean"), F.stddev_pop(w).alias("std")
     )
-    return mom.select("feature", "lo", "hi", "mean", "std")
+    return mom.select(*keys, "lo", "hi", "mean", "std")
 
 
 def apply_scaling(model: DataFrame, scaling: list[dict], features=MODEL_FEATURES, keep=("is_dropoff_q3",)) -> DataFrame:
