@@ -306,7 +306,7 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature profile with percentiles of bounded rank error, in one pass."""
-    return FT.feature_profile(_derived(spark, tables_dir), approx=True)
+    return FT.feature_profile(fan_out(_derived(spark, tables_dir)), approx=True)
 
 
 def leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,6 +500,16 @@ def category_scale_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CT.scale_ci(_cat_lines(spark, tables_dir), fan_out(_household_value(spark, tables_dir)), growth, PARAMS)
 
 
+def subcategory_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw categories behind each super category's growth over the analysed years."""
+    return CT.subcategory_growth(_cat_lines(spark, tables_dir), PARAMS)
+
+
+def category_loyalty_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many households of each value decile buy a category, and how often they return."""
+    return CT.loyalty_depth(_cat_lines(spark, tables_dir), _deciles(spark, tables_dir))
+
+
 def category_quadrant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale × growth quadrant of each analysed category."""
     return CT.quadrant(_scale_growth(spark, tables_dir), PARAMS)
@@ -678,6 +688,19 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.file_manifest(spark, {n: t.path(n) for n in INPUT_TABLES})
 
 
+def input_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 digest and lines of every input file, stored as the manifest of these inputs."""
+    t = PanelTables(spark, tables_dir)
+    digests = AU.file_digests(spark, {n: t.path(n) for n in (*INPUT_TABLES, "order_lines")})
+    return stored(digests, run_folder(spark, "input_manifest", tables_dir))
+
+
+def panel_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A delivery's rows, households, respondents and value against the documented figures."""
+    t = PanelTables(spark, tables_dir)
+    return AU.delivery_check(t.purchases(), t.respondents())
+
+
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category, decile and household totals, and risk totals, agree within a dollar."""
     run = PanelRun(spark, tables_dir)

@@ -8,8 +8,13 @@ only driver-side work is assembling a handful of summary numbers into a report.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,6 +150,41 @@ def file_manifest(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
+#: Bytes of a file that are held at a time.
+CHUNK = 8 << 20
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for table, path in zip(batch["table_name"], batch["path"], strict=True):
+            local = path.removeprefix("file:") if path.startswith("file:/") else None
+            files, inside = (LocalFileSystem(), "/" + local.lstrip("/")) if local else FileSystem.from_uri(path)
+            digest, size, breaks, last = hashlib.sha256(), 0, 0, b"\n"
+            with files.open_input_stream(inside, compression=None) as stream:
+                while chunk := stream.read(CHUNK):
+                    digest.update(chunk)
+                    size, breaks, last = size + len(chunk), breaks + chunk.count(b"\n"), chunk[-1:]
+            rows.append((table, path.rpartition("/")[2], size, digest.hexdigest(), breaks + (last != b"\n")))
+        yield pd.DataFrame(rows, columns=["table_name", "file_name", "size_bytes", "sha256", "n_lines"])
+
+
+def file_digests(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Per file of each table (name to path): its size, the SHA-256 digest of its bytes, and its
+    lines, a last one without a line feed included.
+
+    A file is read as a stream in one task, a few megabytes at a time, and files are dealt over
+    the tasks.  Files whose names start with ``_`` or ``.`` are left out.  The executors must
+    reach the files by a path that Arrow can open (local, HDFS, S3 or GCS)."""
+    listed = None
+    for name, path in tables.items():
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        files = files.select(F.lit(name).alias("table_name"), "path")
+        listed = files if listed is None else listed.unionByName(files)
+    schema = "table_name string, file_name string, size_bytes long, sha256 string, n_lines long"
+    return listed.repartition("path").mapInPandas(_digests, schema)
+
+
 # ---------------------------------------------------------------- reconciliation and identities
 
 
@@ -178,12 +218,17 @@ def identity_checks(driver: DataFrame, contribution: DataFrame, dormancy: DataFr
     spark = driver.sparkSession
     d = {r["metric"]: r for r in driver.collect()}  # three rows
     freq, basket, value = d["line_items_per_user"], d["dollars_per_line_item"], d["gmv_per_user"]
+
+    def product_error(group: str) -> float | None:
+        parts = [freq[group], basket[group], value[group]]
+        return None if None in parts else abs(parts[0] * parts[1] - parts[2])
+
     # a panel whose groups do not differ in value has no log shares to add up
     shares = [freq["log_share"], basket["log_share"]]
     share_error = 0.0 if shares == [None, None] else float("inf") if None in shares else abs(sum(shares) - 1.0)
     checks = [
-        ("driver_product", abs(freq["top_decile_value"] * basket["top_decile_value"] - value["top_decile_value"])),
-        ("driver_product_bottom", abs(freq["bottom50_value"] * basket["bottom50_value"] - value["bottom50_value"])),
+        ("driver_product", product_error("top_decile_value")),
+        ("driver_product_bottom", product_error("bottom50_value")),
         ("driver_log_shares", share_error),
         ("decile_shares", abs((contribution.agg(F.sum("pct_of_total_gmv")).first()[0] or 0.0) - 1.0)),
         (
@@ -191,7 +236,49 @@ def identity_checks(driver: DataFrame, contribution: DataFrame, dormancy: DataFr
             float(abs((dormancy.agg(F.sum("n_dropoff")).first()[0] or 0) - (prevalence.first()["n_dropoff"] or 0))),
         ),
     ]
-    return _report(spark, [(n, float(e), bool(e <= tol)) for n, e in checks], "check_name string, error double, ok boolean")
+    rows = [(n, None, None) if e is None else (n, float(e), bool(e <= tol)) for n, e in checks]
+    return _report(spark, rows, "check_name string, error double, ok boolean")
+
+
+@dataclass(frozen=True)
+class ExpectedFact:
+    """A documented figure of a delivery and the range it may lie in."""
+
+    fact: str
+    expected: float
+    low: float
+    high: float
+    open_ends: bool = False  # whether the ends themselves are outside
+
+
+DOCUMENTED_DELIVERY = (
+    ExpectedFact("purchase_rows", 1_050_000, 1_040_000, 1_060_000),
+    ExpectedFact("households", 2_846, 2_796, 2_896),
+    ExpectedFact("respondents", 5_027, 5_027, 5_027),
+    ExpectedFact("total_gmv", 25_000_000, 20_000_000, 30_000_000, open_ends=True),
+)
+
+
+def delivery_check(purchases: DataFrame, respondents: DataFrame, facts: tuple[ExpectedFact, ...] = DOCUMENTED_DELIVERY) -> DataFrame:
+    """Rows, households, respondents and total value of a delivery as it came, against the
+    documented figures: actual, deviation as a share of the expected figure, and ok.
+
+    Repeated rows count, and prices and quantities of any sign; a row without one of them adds
+    no value.  Purchases are reduced per household first, so the count of households needs no
+    second pass."""
+    units = to_units(F.col("unit_price") * F.col("quantity"))
+    per = purchases.groupBy("household_id").agg(F.count("*").alias("n"), F.sum(units).alias("u"))
+    row = per.agg(F.sum("n").alias("n"), F.count("household_id").alias("h"), from_units(F.sum("u")).alias("v")).first()
+    actual = {
+        "purchase_rows": row["n"] or 0, "households": row["h"], "respondents": respondents.count(), "total_gmv": row["v"] or 0.0
+    }
+    rows = []
+    for f in facts:
+        x = float(actual[f.fact])
+        ok = f.low < x < f.high if f.open_ends else f.low <= x <= f.high
+        rows.append((f.fact, x, float(f.expected), float(f.low), float(f.high), abs(x - f.expected) / f.expected, ok))
+    schema = "fact string, actual double, expected double, low double, high double, deviation double, ok boolean"
+    return _report(purchases.sparkSession, rows, schema)
 
 
 @dataclass(frozen=True)

@@ -244,6 +244,56 @@ def allocation_extract(quad: DataFrame, sg: DataFrame) -> DataFrame:
     )
 
 
+def subcategory_growth(cat_lines: DataFrame, params: PanelParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per raw label with a line in the first or last year: value in both, buyers in the last,
+    compound growth, and its part in the growth of its super category, ranked by gained value.
+
+    Lines are reduced to (label, household) first, so buyers are counted without a distinct."""
+    first, last = params.first_year, params.last_year
+    u = to_units(F.col("line_value"))
+    in_first, in_last = F.col("year") == F.lit(first), F.col("year") == F.lit(last)
+    per = cat_lines.where(in_first | in_last).groupBy("super_category", F.col("category").alias("raw_category"), "household_id").agg(
+        F.sum(F.when(in_first, u).otherwise(0)).alias("u0"), F.sum(F.when(in_last, u).otherwise(0)).alias("u1"),
+        F.max(in_last.cast("int")).alias("buys"),
+    )
+    labels = per.groupBy("super_category", "raw_category").agg(F.sum("u0").alias("u0"), F.sum("u1").alias("u1"), F.sum("buys").alias("buyers"))
+    # a window holds the labels of one super category, never lines
+    whole = Window.partitionBy("super_category")
+    gained = F.col("u1") - F.col("u0")
+    order = whole.orderBy(F.round(gained / 100).desc(), F.col("raw_category").asc_nulls_last())
+    return labels.select(
+        "super_category",
+        "raw_category",
+        from_units(F.col("u0")).alias("gmv_2018"),
+        from_units(F.col("u1")).alias("gmv_2022"),
+        F.col("buyers").cast("long").alias("n_households_2022"),
+        (F.pow(safe_div(F.col("u1"), F.col("u0")), F.lit(1.0 / params.growth_years)) - 1).alias("cagr_4y"),
+        safe_div(gained, F.sum("u0").over(whole)).alias("growth_contribution"),
+        F.row_number().over(order).cast("long").alias("growth_rank"),
+    )
+
+
+def loyalty_depth(cat_lines: DataFrame, deciles: DataFrame) -> DataFrame:
+    """Per super category and value decile: buyers, their share of the decile's households, and
+    how often and for how much they buy.  A day counts once however many lines it has."""
+    days = cat_lines.groupBy("super_category", "household_id", "order_date").agg(F.sum(to_units(F.col("line_value"))).alias("u"))
+    buyers = days.groupBy("super_category", "household_id").agg(F.count("*").alias("days"), F.sum("u").alias("u"))
+    placed = buyers.join(deciles.select("household_id", "decile"), "household_id")
+    per = placed.groupBy("super_category", "decile").agg(
+        F.count("*").alias("n_buyers"), F.sum("days").alias("days"), F.count_if(F.col("days") > 1).alias("repeat"), F.sum("u").alias("u")
+    )
+    n = F.col("n_buyers")
+    return per.join(deciles.groupBy("decile").agg(F.count("*").alias("households")), "decile").select(
+        "super_category",
+        F.col("decile").cast("long").alias("decile"),
+        "n_buyers",
+        (n / F.col("households")).alias("buyer_share"),
+        (F.col("days") / n).alias("purchase_days_per_buyer"),
+        (F.col("repeat") / n).alias("repeat_buyer_share"),
+        (from_units(F.col("u")) / n).alias("gmv_per_buyer"),
+    )
+
+
 # ---------------------------------------------------------------- buyers, crosswalk, gateway
 
 
@@ -660,3 +710,34 @@ with q as ({q}), t as ({t})
 select quadrant, tier, count(*)::bigint as n_categories, list_sort(list(super_category)) as categories
 from q join t using (super_category) group by quadrant, tier
 """.replace("{q}", CATEGORY_QUADRANT_SQL).replace("{t}", ADOPTION_TIERS_SQL)
+
+SUBCATEGORY_GROWTH_SQL = VALID_LINES_SQL + """
+, l as (
+  select coalesce(super_category, 'Other / Unknown') as s, category as r, household_id, line_value, year(order_date) as y
+  from capped_lines left join category_map on category = raw_category
+), g as (
+  select s, r, coalesce(sum(line_value) filter (y = 2018), 0) as a, coalesce(sum(line_value) filter (y = 2022), 0) as b,
+    count(distinct household_id) filter (y = 2022) as n
+  from l where y in (2018, 2022) group by s, r
+)
+select s as super_category, r as raw_category, a as gmv_2018, b as gmv_2022, n as n_households_2022,
+  case when a > 0 then pow(b / a, 0.25) - 1 end as cagr_4y, (b - a) / nullif(sum(a) over (partition by s), 0) as growth_contribution,
+  row_number() over (partition by s order by round(b - a, 2) desc, r nulls last) as growth_rank
+from g
+"""
+
+CATEGORY_LOYALTY_DEPTH_SQL = VALID_LINES_SQL + """
+, h as (
+  select household_id, ntile(10) over (order by round(sum(line_value) filter (order_date < date '2022-07-01'), 4) desc nulls last,
+    household_id)::bigint as decile
+  from capped_lines group by household_id
+), b as (
+  select coalesce(super_category, 'Other / Unknown') as s, household_id, count(distinct order_date) as days, sum(line_value) as v
+  from capped_lines left join category_map on category = raw_category group by all
+)
+select s as super_category, decile, count(*) as n_buyers,
+  count(*) / (select count(*) from h x where x.decile = h.decile) as buyer_share,
+  sum(days) / count(*) as purchase_days_per_buyer, count(*) filter (days > 1) / count(*) as repeat_buyer_share,
+  sum(v) / count(*) as gmv_per_buyer
+from b join h using (household_id) group by s, decile
+"""

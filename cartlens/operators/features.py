@@ -7,6 +7,8 @@ separate scans.  The outcome is the only step that reads lines on or after the c
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,7 +230,7 @@ def feature_profile(derived: DataFrame, approx: bool = False, accuracy: int = 10
 
     Exact percentiles come from one distributed ranking of all features at once (feature as
     group prefix); the approximate form is a single ``percentile_approx`` pass with a rank
-    error of at most 1/accuracy."""
+    error of at most 1/accuracy (``derived`` is counted first, so it should be stored)."""
     long = stacked_features(derived)
     basic_aggs = [
         safe_div(F.count_if(F.col("value") == 0), F.count(F.lit(1))).alias("pct_zero"),
@@ -237,13 +239,23 @@ def feature_profile(derived: DataFrame, approx: bool = False, accuracy: int = 10
     ]
     qs = [0.5, 0.95, 0.99]
     if approx:
-        # one aggregate, so the feature table is read once
-        pa = long.groupBy("feature").agg(*basic_aggs, F.percentile_approx("value", qs, accuracy).alias("_p"))
+        # One aggregate over the features.  A sketch returns values that occur, so the two
+        # neighbours of each position are asked for and interpolated.
+        n = derived.count()
+        places = [q * (n - 1) for q in qs]
+        ranks = [min(n, math.floor(p) + 1 + up) for p in places for up in (0, 1)]
+        shares = [(r - 0.5) / n for r in ranks] if n else [0.5] * 6
+        pa = long.groupBy("feature").agg(*basic_aggs, F.percentile_approx("value", shares, accuracy).alias("_p"))
+
+        def between(i: int):
+            low, high = F.col("_p")[2 * i], F.col("_p")[2 * i + 1]
+            return low + (high - low) * F.lit(places[i] - math.floor(places[i]))
+
         return pa.select(
             "feature",
             "pct_zero",
             "pct_le_zero",
-            *[F.col("_p")[i].alias(n) for i, n in enumerate(["median", "p95", "p99"])],
+            *[between(i).alias(name) for i, name in enumerate(["median", "p95", "p99"])],
             "max_value",
         )
     basic = long.groupBy("feature").agg(*basic_aggs)
