@@ -176,13 +176,17 @@ def file_digests(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     A file is read as a stream in one task, a few megabytes at a time, and files are dealt over
     the tasks.  Files whose names start with ``_`` or ``.`` are left out.  The executors must
     reach the files by a path that Arrow can open (local, HDFS, S3 or GCS)."""
-    listed = None
+    listed = []
     for name, path in tables.items():
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        files = files.select(F.lit(name).alias("table_name"), "path")
-        listed = files if listed is None else listed.unionByName(files)
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():  # the reader for binary files would leave out empty ones
+            file = files.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                listed.append((name, file.toString()))
     schema = "table_name string, file_name string, size_bytes long, sha256 string, n_lines long"
-    return listed.repartition("path").mapInPandas(_digests, schema)
+    named = spark.createDataFrame(listed, "table_name string, path string")
+    return named.repartition("path").mapInPandas(_digests, schema)
 
 
 # ---------------------------------------------------------------- reconciliation and identities

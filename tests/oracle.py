@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("purchases", "respondents", "category_map", "category_rules")
+TABLES = ("purchases", "respondents", "category_map", "category_rules", "order_lines")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

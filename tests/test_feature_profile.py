@@ -2,10 +2,9 @@
 maxima, and percentiles within the stated rank error.  Rows are made up for the test,
 with many zeros, negative values and repeated values."""
 
-import math
-
 import numpy as np
 import pandas as pd
+import pytest
 
 from cartlens.operators import features as FT
 from cartlens.params import MODEL_FEATURES
@@ -21,8 +20,9 @@ def _derived(spark, n=400, seed=2):
     return spark.createDataFrame(pd.DataFrame(cols)), cols
 
 
-def test_approx_profile_matches_exact_within_rank_error(spark):
-    df, cols = _derived(spark)
+@pytest.mark.parametrize("n", [7, 115, 400])
+def test_approx_profile_matches_exact_within_rank_error(spark, n):
+    df, cols = _derived(spark, n)
     exact = {r["feature"]: r for r in FT.feature_profile(df).collect()}
     approx = {r["feature"]: r for r in FT.feature_profile(df, approx=True, accuracy=10_000).collect()}
     assert set(exact) == set(approx) == set(MODEL_FEATURES)
@@ -30,12 +30,7 @@ def test_approx_profile_matches_exact_within_rank_error(spark):
         e, a = exact[f], approx[f]
         assert a["pct_zero"] == e["pct_zero"] and a["pct_le_zero"] == e["pct_le_zero"]
         assert a["max_value"] == e["max_value"]
-        v = np.sort(np.asarray(cols[f]))
-        n = len(v)
+        # between the exact percentiles one thousandth below and above
         for name, q in (("median", 0.5), ("p95", 0.95), ("p99", 0.99)):
-            # an approximate percentile is a value of the column whose rank is within
-            # n / accuracy (+1 for rounding) of q * n
-            lo = v[max(0, math.floor(q * n) - 2)]
-            hi = v[min(n - 1, math.ceil(q * n) + 1)]
-            assert lo <= a[name] <= hi, (f, name, a[name], lo, hi)
-            assert a[name] in set(v.tolist())
+            lo, hi = np.quantile(cols[f], [q - 0.001, q + 0.001])
+            assert lo - 1e-9 <= a[name] <= hi + 1e-9, (f, name, a[name], lo, hi)

@@ -10,6 +10,7 @@ import pytest
 
 from cartlens.operators import household as H
 from cartlens.sources import purchases as P
+from cartlens.streaming import history as SH
 from cartlens.streaming import ingest as SI
 from cartlens.streaming import upsert as SU
 
@@ -82,3 +83,16 @@ def test_upsert_survives_a_crash_while_writing(spark, monkeypatch):
     raw = spark.createDataFrame(ROWS, P.PURCHASES_SCHEMA)
     expected = H.household_value(P.canonical_lines(P.valid_lines(raw)))
     assert _multiset(SU.read_household_value(spark, f"{root}/hv")) == _multiset(expected)
+
+
+@pytest.mark.parametrize("cuts", [[2, 4], [1, 2, 3, 7], []])
+def test_arrival_history_does_not_depend_on_the_cuts(spark, cuts):
+    root = tempfile.mkdtemp(prefix="cartlens-history-")
+    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(ROWS)])):
+        _land(spark, f"{root}/landing", ROWS[a:b], i)
+        SH.run_history_once(spark, f"{root}/landing", f"{root}/arrivals", f"{root}/ck")
+    SH.run_history_once(spark, f"{root}/landing", f"{root}/arrivals", f"{root}/ck")
+    # day after the first, rows, merged lines, households inserted and updated
+    expected = [(0, 2, 2, 1, 0), (1, 1, 1, 1, 0), (2, 1, 0, 0, 0), (3, 1, 0, 0, 0), (200, 1, 1, 0, 1), (400, 1, 1, 1, 0), (401, 1, 0, 0, 0)]
+    got = [((r[0] - T0.date()).days, *r[1:]) for r in SH.arrival_history(spark, f"{root}/arrivals").collect()]
+    assert sorted(got) == expected
