@@ -174,9 +174,9 @@ def mixed_documents(docs: DataFrame, params: MixParams = MixParams()) -> DataFra
     row = F.xxhash64("doc_id", "source", n_words())
     times = words_taken(docs, params).where("taken > 0")
     times = times.select(
-        F.xxhash64("doc_id", "source", "size").alias("row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")
+        F.xxhash64("doc_id", "source", "size").alias("_taken_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
     )
     # Rows that repeat id, source and size share what the mix takes of them.
-    times = times.groupBy("row").agg(F.round(F.avg("times")).cast("int").alias("times")).where("times > 0")
-    repeated = docs.withColumn("_row", row).join(times, F.col("_row") == F.col("row"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    times = times.groupBy("_taken_row").agg(F.round(F.avg("_times")).cast("int").alias("_times")).where("_times > 0")
+    repeated = docs.withColumn("_row", row).join(times, F.col("_row") == F.col("_taken_row"))
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)

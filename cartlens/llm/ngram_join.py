@@ -172,7 +172,7 @@ def one_of_each_class(docs: DataFrame, params: JoinParams = JoinParams()) -> Dat
     of repeated rows one."""
     classes = similarity_join(docs, params)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = first.select(F.col("doc_id").alias("first_id"), F.col("copy").alias("first_copy")).distinct()
-    keyed = docs.withColumn("copy", F.md5(whole_text()))
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("copy") == F.col("first_copy"))
-    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "copy"]).drop("copy")
+    first = first.select(F.col("doc_id").alias("_first_id"), F.col("copy").alias("_first_copy")).distinct()
+    keyed = docs.withColumn("_copy", F.md5(whole_text()))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_copy") == F.col("_first_copy"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_copy"]).drop("_copy")

@@ -122,7 +122,7 @@ class QualityModel:
         """``docs`` with ``log_weight``, and ``draw``: the weight with its Gumbel noise."""
         noise = -F.log(-F.log(uniform01(F.lit(1), F.col("doc_id")) + F.lit(2.0**-54)))
         weighted = docs.withColumn("log_weight", self._weight(whole_text()))
-        return weighted.withColumn("draw", SHARPNESS * F.col("log_weight") + noise)
+        return weighted.withColumn("_draw", SHARPNESS * F.col("log_weight") + noise)
 
     def cutoff(self, weighted: DataFrame) -> float:
         """The weight that parts good from other labelled documents with fewest errors."""
@@ -159,5 +159,5 @@ def resample(
     drawn = cut(model.weighted(docs.select("doc_id", "text")).drop("text"))
     if k is None:
         k = drawn.where(F.col("log_weight") >= model.cutoff(drawn)).count()
-    kept = F.col("draw") >= F.lit(float(kth_largest(drawn, "draw", k)))
-    return model.weighted(docs).withColumn("kept", kept).drop("draw")
+    kept = F.col("_draw") >= F.lit(float(kth_largest(drawn, "_draw", k)))
+    return model.weighted(docs).withColumn("kept", kept).drop("_draw")
