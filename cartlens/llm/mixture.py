@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.frames import cut
+from cartlens.llm.spread import join_spread
 
 #: Period of the slot points, and the odd step nearest to its golden section.
 PERIOD, STEP = 1 << 31, 1327217885
@@ -145,7 +146,7 @@ def mix(docs: DataFrame, params: MixParams = MixParams()) -> tuple[DataFrame, Da
     )
     repeats = F.explode(F.array(*[F.lit(i) for i in range(params.most_repeats)]))
     laid = (
-        placed.where("size > 0").withColumn("again", repeats).join(blocks, "pool")
+        join_spread(placed.where("size > 0").withColumn("again", repeats), blocks, "pool")
         .withColumn("start", F.col("before") + F.col("again") * F.col("source_size"))
         .withColumn("stop", F.least(F.col("start") + F.col("size"), F.col("end")))
         .where("start < stop")
