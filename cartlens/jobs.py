@@ -115,10 +115,11 @@ def _extract(spark, df: DataFrame, name: str) -> DataFrame:
 def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid purchase lines with parsed date and line value.
 
-    Writes the lines partitioned by order year and the quarantine with reasons, checks that
-    rows read equal valid plus rejected rows, and continues from the written line table."""
+    Writes the lines partitioned by order year, the quarantine with reasons, and the counts of
+    both; checks that rows read equal valid plus rejected rows, and continues from the written line table."""
     root = scratch_path(spark, "ingest")
-    counts = P.write_ingest(PanelTables(spark, tables_dir).purchases(), f"{root}/lines", f"{root}/quarantine").first()
+    report = P.write_ingest(PanelTables(spark, tables_dir).purchases(), f"{root}/lines", f"{root}/quarantine")
+    counts = stored(report, f"{root}/counts").first()
     if counts["n_read"] != counts["n_valid"] + counts["n_rejected"]:
         raise AssertionError(f"ingest lost rows: {counts.asDict()}")
     return P.read_lines(spark, f"{root}/lines").select(*P.LINE_COLUMNS)
