@@ -16,8 +16,20 @@ LONGEST_WORD = 4096
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
-with np.errstate(over="ignore"):
-    _POWERS = np.cumprod(np.full(LONGEST_WORD, _BASE, np.uint64))
+#: Bytes for which tables of powers are held ready; longer texts make their own.
+STRETCH = 1 << 17
+
+
+def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The base to the power of 1, 2, 3 ..., and to that of 0, -1, -2 ..."""
+    powers = np.cumprod(np.full(length, _BASE, np.uint64))
+    inverse = np.full(length, pow(int(_BASE), -1, 1 << 64), np.uint64)
+    inverse[:1] = 1
+    return powers, np.cumprod(inverse)
+
+
+_STRETCH_POWERS, _STRETCH_INVERSE = _power_tables(STRETCH)
+_POWERS = _STRETCH_POWERS[:LONGEST_WORD]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -50,11 +62,11 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     starts, ends = word_bounds(data)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    letters = data[within + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    return mixed(np.add.reduceat(letters * _POWERS[within], first))
+    # A word's letters times rising powers of the base, taken from a running sum over the text.
+    powers, inverse = (_STRETCH_POWERS, _STRETCH_INVERSE) if len(data) <= STRETCH else _power_tables(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=total[1:])
+    return mixed((total[ends] - total[starts]) * inverse[starts])
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
