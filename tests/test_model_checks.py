@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cartlens.functions.hashing import poisson1_of_hashes
 from cartlens.operators import model as MD
 from cartlens.operators import model_checks as MC
 
@@ -31,6 +32,24 @@ def test_weighted_variant_equals_fit_on_copied_rows(spark):
     np.testing.assert_allclose(got[["intercept", *FEATS]].to_numpy(dtype=float), ref, atol=1e-7)
 
 
+def test_resamples_equal_fits_on_weighted_rows_and_copy_no_row(spark):
+    df, pdf = _table(spark)
+    rows = MC.resampled_rows(df, 6, 4, features=FEATS)
+    assert rows.count() == len(pdf)
+    fits = MC.fit_resamples(rows, 6, np.zeros(4), features=FEATS)
+    aucs = MC.auc_resamples(rows, fits).set_index("replicate")["auc"]
+    kept = rows.toPandas()
+    x, y = np.column_stack([np.ones(len(kept)), kept[["z_a", "z_b", "z_c"]]]), kept["_y"].to_numpy()
+    weights = poisson1_of_hashes(np.stack(kept["_h"]))
+    for b in range(6):
+        beta = _numpy_fit(x, y, weights[:, b])
+        np.testing.assert_allclose(fits.loc[b, ["intercept", *FEATS]].to_numpy(dtype=float), beta, atol=1e-7)
+        s, w = x @ beta, weights[:, b]
+        pairs = np.outer(w * y, w * (1 - y))
+        exact = (pairs * ((s[:, None] > s) + 0.5 * (s[:, None] == s))).sum() / pairs.sum()
+        assert abs(aucs[b] - exact) < 1e-3
+
+
 def test_masked_variant_equals_smaller_model(spark):
     df, _ = _table(spark)
     frame = MC.masked_frame(df, {"ab": ["a", "b"], "all": list(FEATS)}, features=FEATS)
