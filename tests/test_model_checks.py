@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cartlens.functions.hashing import poisson1_of_hashes
+from cartlens.functions.hashing import poisson1_of_hashes, poisson1_thresholds
 from cartlens.operators import model as MD
 from cartlens.operators import model_checks as MC
 
@@ -50,6 +50,28 @@ def test_resamples_equal_fits_on_weighted_rows_and_copy_no_row(spark):
         assert abs(aucs[b] - exact) < 1e-3
 
 
+def test_households_are_hashed_once_for_all_steps_of_a_fit(spark):
+    df, pdf = _table(spark)
+    hashed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            hashed.add(len(batch))
+            yield batch
+
+    rows = MC.resampled_rows(df, 6, 4, features=FEATS)
+    MC.fit_resamples(rows.mapInPandas(counted, rows.schema), 6, np.zeros(4), features=FEATS)
+    assert len(pdf) <= hashed.value <= 2 * len(pdf)  # storing the rows may read them twice
+
+
+def test_draws_from_hashes_follow_the_thresholds():
+    steps = np.concatenate([np.array(poisson1_thresholds()), np.arange(4097) / 4096])
+    bits = (steps * (1 << 53)).astype(np.int64)[:, None] + np.arange(-2, 3)
+    bits = bits[(bits >= 0) & (bits < 1 << 53)]
+    expected = np.searchsorted(poisson1_thresholds(), bits / float(1 << 53), side="right")
+    np.testing.assert_array_equal(poisson1_of_hashes(bits), expected)
+
+
 def test_masked_variant_equals_smaller_model(spark):
     df, _ = _table(spark)
     frame = MC.masked_frame(df, {"ab": ["a", "b"], "all": list(FEATS)}, features=FEATS)
