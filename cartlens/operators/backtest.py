@@ -42,9 +42,11 @@ def household_months(classified: DataFrame) -> DataFrame:
 def model_tables(months: DataFrame, cutoffs: list[dt.date], params: PanelParams = DEFAULT_PARAMS) -> DataFrame:
     """The model table as of each cutoff (first days of months): ``run`` (number of the cutoff),
     household_id, the model features and is_dropoff_q3, for households with a valid line before
-    the cutoff.  Only the label reads rows on or after it."""
+    the cutoff.  Only the label reads rows on or after it.
+
+    A household's months are brought together once, before they are placed at every cutoff."""
     points = F.array(*[F.struct(F.lit(i).alias("run"), F.lit(c).alias("cutoff")) for i, c in enumerate(cutoffs)])
-    placed = months.select("*", F.explode(points).alias("_at")).select("*", "_at.run", "_at.cutoff").drop("_at")
+    placed = months.repartition("household_id").select("*", F.explode(points).alias("_at")).select("*", "_at.run", "_at.cutoff").drop("_at")
     placed = placed.where(F.col("month") < F.add_months("cutoff", 3))
     before = (F.col("month") < F.col("cutoff")) & (F.col("n") > 0)
     trailing = before & (F.col("month") >= F.add_months("cutoff", -12))
@@ -53,23 +55,21 @@ def model_tables(months: DataFrame, cutoffs: list[dt.date], params: PanelParams
     def total(condition, column):
         return F.sum(F.when(condition, F.col(column)).otherwise(F.lit(0)))
 
-    key = F.struct("run", "household_id").alias("household_id")
-    per = placed.groupBy(key, "cutoff").agg(
+    placed = placed.withColumn("monthly_aov", F.when(before, from_units(F.col("u")) / F.col("n")))
+    per = FT.kept_months(placed, ["household_id", "run"]).groupBy("household_id", "run", "cutoff").agg(
         total(trailing, "u").alias("u12"),
         total(trailing, "n").alias("n12"),
         total(lagged, "u").alias("u24"),
         F.size(F.array_distinct(F.flatten(F.collect_list(F.when(trailing, F.col("labels")))))).alias("labels"),
         F.max(F.when(before, F.col("last_day"))).alias("last_day"),
         F.max((F.col("month") >= F.col("cutoff")).cast("int")).alias("returned"),
+        FT.slope_of_kept().alias("aov_slope"),
     )
-    per = fan_out(per.where("last_day IS NOT NULL"))
-    monthly = placed.where(before).select(key, "month", (from_units(F.col("u")) / F.col("n")).alias("monthly_aov"))
-    slopes = FT.aov_slope(monthly, per.select("household_id"))
     g12, g24 = from_units(F.col("u12")), from_units(F.col("u24"))
     days = F.datediff("cutoff", "last_day") - 1
-    return per.join(slopes, "household_id").select(
-        "household_id.run",
-        "household_id.household_id",
+    return per.where("last_day IS NOT NULL").select(
+        "run",
+        "household_id",
         g12.alias("gmv_trailing_12m"),
         F.col("n12").alias("line_items_trailing_12m"),
         F.when(F.col("n12") > 0, g12 / F.col("n12")).otherwise(F.lit(0.0)).alias("aov_trailing_12m"),
@@ -82,22 +82,21 @@ def model_tables(months: DataFrame, cutoffs: list[dt.date], params: PanelParams
     )
 
 
-def _scaled(tables: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Every quarter's rows scaled as learned on it (to fit) and on the quarter before (to score);
-    ``run`` is the number of the scored quarter."""
+def _scaled(tables: DataFrame, scaling: DataFrame, learned: bool) -> DataFrame:
+    """Every quarter's rows scaled as learned on it (``learned``, to fit) or on the quarter before
+    (to score); ``run`` is the number of the scored quarter."""
     wide = scaling.groupBy("run").agg(
         *[F.max(F.when(F.col("feature") == f, F.struct("lo", "hi", "mean", "std"))).alias(f"_{f}") for f in MODEL_FEATURES]
     )
     wide = wide.withColumn("run", F.col("run") + 1)
-    both = tables.withColumn("learned", F.explode(F.array(F.lit(True), F.lit(False))))
-    both = both.withColumn("run", F.when(F.col("learned"), F.col("run") + 1).otherwise(F.col("run")))
+    rows = tables.withColumn("run", F.col("run") + int(learned))
     z = []
     for f in MODEL_FEATURES:
         s = F.col(f"_{f}")
         capped = F.least(F.greatest(F.col(f).cast("double"), s["lo"]), s["hi"])
         z.append(((capped - s["mean"]) / F.when(s["std"] < 1e-12, F.lit(1.0)).otherwise(s["std"])).alias(f"z_{f}"))
     # one row per quarter
-    return both.join(F.broadcast(wide), "run").select("run", "learned", "household_id", *z, "gmv_trailing_12m", "is_dropoff_q3")
+    return rows.join(F.broadcast(wide), "run").select("run", F.lit(learned).alias("learned"), *z, "gmv_trailing_12m", "is_dropoff_q3")
 
 
 def walk_forward(classified: DataFrame, params: PanelParams = DEFAULT_PARAMS, quarters: int = 11) -> DataFrame:
@@ -108,7 +107,7 @@ def walk_forward(classified: DataFrame, params: PanelParams = DEFAULT_PARAMS, qu
     A quarter learned on households of one class only has no model: its scores are NULL."""
     spark = classified.sparkSession
     cutoffs = [_months_later(params.cap_date, -3 * i) for i in range(quarters + 1, 0, -1)]
-    tables = fan_out(model_tables(fan_out(household_months(classified)), cutoffs, params))
+    tables = fan_out(model_tables(household_months(classified), cutoffs, params))
     y, at_risk = F.col("is_dropoff_q3"), F.col("gmv_trailing_12m") / 4
     facts = fan_out(
         tables.groupBy("run").agg(
@@ -118,9 +117,11 @@ def walk_forward(classified: DataFrame, params: PanelParams = DEFAULT_PARAMS, qu
     out = spark.createDataFrame(list(enumerate(cutoffs))[1:], "run int, cutoff date").join(facts, "run", "left")
     fitted = [r["run"] + 1 for r in facts.where("n_dropoff > 0 AND n_dropoff < n_households").collect() if r["run"] < quarters]
     if fitted:
-        frame = fan_out(_scaled(tables, MD.scaling_table(tables, groups=["run"])).where(F.col("run").isin(fitted)))
-        betas = MC.fit_logistic_variants(frame.where("learned"), "run", inverse_regularisation=params.inverse_regularisation)
-        scored = fan_out(MC.score_variants(frame, "run", betas).select("run", "learned", "_prob", "is_dropoff_q3", "gmv_trailing_12m"))
+        # scaled again at every step: the scaled rows of all quarters would be stored twice as large as the tables
+        scaling = fan_out(MD.scaling_table(tables, groups=["run"]))
+        learning, tested = [_scaled(tables, scaling, learned).where(F.col("run").isin(fitted)) for learned in (True, False)]
+        betas = MC.fit_logistic_variants(learning, "run", inverse_regularisation=params.inverse_regularisation)
+        scored = MC.score_variants(learning.unionByName(tested), "run", betas).select("run", "learned", "_prob", "is_dropoff_q3", "gmv_trailing_12m")
         auc = MD.auc_by_group(scored, "_prob", groups=["run", "learned"]).groupBy("run").agg(
             F.max(F.when(~F.col("learned"), F.col("auc"))).alias("auc"), F.max(F.when(F.col("learned"), F.col("auc"))).alias("auc_train")
         )

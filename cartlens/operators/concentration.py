@@ -200,7 +200,7 @@ def driver_split(deciles: DataFrame, params: PanelParams = DEFAULT_PARAMS) -> Da
 
 def winsorized_sensitivity(deciles: DataFrame, params: PanelParams = DEFAULT_PARAMS, q: float = 0.99) -> DataFrame:
     """Top-group share before and after capping household value at its q-th percentile."""
-    p = exact_percentiles(deciles, "total_gmv", [q], tiebreak="household_id").select(
+    p = exact_percentiles(deciles, "total_gmv", [q]).select(
         F.col("value").alias("p99_value")
     )
     top = F.col("decile") == params.top_group

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartlens.operators.ordering import with_positions
+from cartlens.operators.ordering import exact_percentiles, with_positions
 
 
 def _rows(n=500, seed=7):
@@ -49,3 +49,21 @@ def test_positions_and_running_sums_match_a_sort(spark, n_ranges, groups):
     exp = _expected(pdf, groups)
     assert (g["position"].to_numpy() == exp["position"].to_numpy()).all()
     assert (g["cum_amt"].to_numpy() == exp["cum_amt"].to_numpy()).all()
+
+
+def test_percentiles_of_large_and_small_groups_equal_numpy(spark):
+    rng = np.random.default_rng(5)
+    # continuous values, values with many ties, and groups of five rows and one
+    groups = {
+        "wide": rng.normal(size=30_000),
+        "tied": rng.integers(0, 3, size=25_000).astype(float),
+        "small": np.array([4.0, -1.0, 2.5, 2.5, 9.0]),
+        "single": np.array([7.0]),
+    }
+    pdf = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in groups.items()])
+    qs = [0.0, 0.01, 0.5, 0.9, 0.99, 1.0]
+    df = spark.createDataFrame(pdf).repartition(7)
+    found = {(r["g"], r["q"]): r["value"] for r in exact_percentiles(df, "v", qs, groups=["g"]).collect()}
+    assert found == pytest.approx({(g, q): np.quantile(v, q) for g, v in groups.items() for q in qs}, rel=1e-12)
+    whole = {r["q"]: r["value"] for r in exact_percentiles(df, "v", qs).collect()}
+    assert whole == pytest.approx({q: np.quantile(pdf["v"], q) for q in qs}, rel=1e-12)

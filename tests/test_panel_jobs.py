@@ -101,6 +101,14 @@ def test_later_purchases_do_not_change_the_scores_of_a_cutoff(spark):
     assert after[cutoff]["n_households"] == before[cutoff]["n_households"]
 
 
+def test_months_are_moved_once_for_all_cutoffs(spark):
+    schema = "household_id string, month date, n long, u long, last_day date, labels array<string>"
+    months = spark.createDataFrame([("R_1", dt.date(2021, 3, 1), 1, 500, dt.date(2021, 3, 9), ["A"])], schema)
+    tables = BT.model_tables(months, [dt.date(2021, 7, 1), dt.date(2021, 10, 1)])
+    assert tables._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r["run"] for r in tables.orderBy("run").collect()] == [0, 1]
+
+
 def test_backtest_without_drop_offs_has_no_model(spark):
     months = [f"{m}/2/{y}" for y in range(19, 23) for m in range(1, 13)]
     rows = [(h, d, 5.0, 1, "t", "A", None, None, NOW) for h in ("R_1", "R_2") for d in months]
