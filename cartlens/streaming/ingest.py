@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.sinks import several_open_files
 from cartlens.sources.purchases import PURCHASES_SCHEMA, _lines_from_classified, _rejects_from_classified, classify
 
 
@@ -66,10 +67,12 @@ def start_ingest(
 
 def run_ingest_once(spark: SparkSession, paths: IngestPaths) -> None:
     """Process every file landed so far, then stop (a batch-style run of the stream)."""
-    for q in start_ingest(spark, paths, available_now=True):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    # the file sink reads the setting whenever it writes a batch
+    with several_open_files(spark):
+        for q in start_ingest(spark, paths, available_now=True):
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
 
 
 def read_ingested_lines(spark: SparkSession, lines_path: str) -> DataFrame:

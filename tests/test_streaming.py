@@ -47,6 +47,29 @@ def test_stream_ingest_matches_batch_across_restarts(spark):
     assert spark.read.parquet(paths.quarantine).count() == P.rejected_lines(raw).count() == 2
 
 
+def test_a_stream_run_writes_with_several_open_files(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    start = SI.start_ingest
+
+    class Noted:
+        def __init__(self, query):
+            self.query = query
+
+        def awaitTermination(self):
+            self.query.awaitTermination()
+            seen.append(spark.conf.get(name))
+
+        def exception(self):
+            return self.query.exception()
+
+    monkeypatch.setattr(SI, "start_ingest", lambda *a, **k: [Noted(q) for q in start(*a, **k)])
+    before = spark.conf.get(name)
+    paths = SI.IngestPaths(*[str(tmp_path / part) for part in ("landing", "lines", "q", "ck")])
+    _land(spark, paths.source, ROWS, 0)
+    SI.run_ingest_once(spark, paths)
+    assert seen == ["16", "16"] and spark.conf.get(name) == before
+
+
 def test_upsert_matches_batch_household_value(spark):
     root = tempfile.mkdtemp(prefix="cartlens-upsert-")
     for i, chunk in enumerate([ROWS[:3], ROWS[3:6], ROWS[6:]]):
