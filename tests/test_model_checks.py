@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cartlens.functions.hashing import poisson1_of_hashes, poisson1_thresholds
+from cartlens.functions.hashing import poisson1_of_hashes, poisson1_thresholds, uniform01
 from cartlens.operators import model as MD
 from cartlens.operators import model_checks as MC
 
@@ -93,6 +93,21 @@ def test_permutations_keep_class_sizes_and_differ(spark):
     assert len({tuple(r["ids"]) for r in labels}) == 5
 
 
+def test_permuted_labels_are_found_and_fitted_without_copying_rows(spark):
+    df, pdf = _table(spark)
+    rows = MC.permuted_rows(df, 5, 9, features=FEATS)
+    assert rows.count() == len(pdf)
+    drawn = df.select("household_id", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("perm"))
+    drawn = drawn.withColumn("u", uniform01(F.lit(9), F.col("perm"), F.col("household_id"))).toPandas().sort_values(["u", "household_id"])
+    n_pos = int(pdf.is_dropoff_q3.sum())
+    first = {(r.perm, r.household_id) for _, g in drawn.groupby("perm") for r in g.head(n_pos).itertuples()}
+    copied = MC.each_permutation(rows, 5)
+    assert {(r["perm"], r["household_id"]) for r in copied.where("is_dropoff_q3 = 1").collect()} == first
+    together = MC.fit_permutations(rows, 5, features=FEATS)
+    apart = MC.fit_logistic_variants(copied, "perm", features=FEATS)
+    np.testing.assert_allclose(together.to_numpy(dtype=float), apart.to_numpy(dtype=float), atol=1e-9)
+
+
 def test_weighted_auc_equals_auc_on_copies(spark):
     rows = [("h1", 0.9, 1, 2), ("h2", 0.8, 0, 1), ("h3", 0.8, 1, 1), ("h4", 0.1, 0, 3), ("h5", 0.5, 1, 1)]
     df = spark.createDataFrame(rows, "household_id string, _prob double, is_dropoff_q3 int, _w int").withColumn("g", F.lit(0))
